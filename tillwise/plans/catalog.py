@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, quality, rfm, trends
-from tillwise.session import use_utc
-from tillwise.sources import tables
+from tillwise.operators import baskets, cleaning, quality, rfm, rule_reports, trends
+from tillwise.plans import jobs
+from tillwise.session import new_work_dir, use_utc
+from tillwise.sources import results, tables
 
 # The history span of the invoice export, used for the fixed month columns.
 HISTORY_FIRST_MONTH = "2023-12"
 HISTORY_LAST_MONTH = "2024-12"
+# The split date of the recent-period rules runs (patch and upsert demonstrations).
+RECENT_PERIOD_START = "2024-06-01"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +101,127 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_segment_summary(rfm_segments(spark, data_dir))
+
+
+# ---------------------------------------------------------------- market baskets
+
+def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.valid_sales(_raw(spark, data_dir), require_customer=True)
+
+
+def _baskets(spark: SparkSession, data_dir: str, min_size: int = 2) -> DataFrame:
+    return baskets.build_baskets(_valid_lines(spark, data_dir), min_size)
+
+
+def _rules(spark: SparkSession, data_dir: str, since: str | None = None,
+           before: str | None = None) -> DataFrame:
+    """basket_job rules, optionally from lines dated in [since, before) only."""
+    valid = _valid_lines(spark, data_dir)
+    day = F.to_date("InvoiceDate")
+    if since:
+        valid = valid.filter(day >= F.lit(since).cast("date"))
+    if before:
+        valid = valid.filter(day < F.lit(before).cast("date"))
+    return baskets.association_rules(baskets.build_baskets(valid, 2), 0.01, 0.3)
+
+
+def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _baskets(spark, data_dir, 2)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_baskets(spark, data_dir, 2), 0.01)
+
+
+def basket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "basket_job")
+    return jobs.basket_job(spark, _raw(spark, data_dir), out).read(spark, "association_rules")
+
+
+def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.top_rules(_rules(spark, data_dir), top_n=100, sort_by="lift")
+
+
+def rules_by_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.rules_by_lift(_baskets(spark, data_dir, 1), 0.02, 1.0)
+
+
+def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_pairs(_baskets(spark, data_dir, 1), 0.02)
+
+
+def mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.mining_summary(_baskets(spark, data_dir, 1))
+
+
+def encode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.encode_baskets(_baskets(spark, data_dir, 1))
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.density_clusters(_baskets(spark, data_dir, 1), min_samples=5)
+
+
+def query_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.query_rules(_rules(spark, data_dir), 0.3, 1.0, None, 100)
+
+
+def rule_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.rule_kpis(_rules(spark, data_dir), 0.3, 2.0, 0.01, 20)
+
+
+def _top_unit_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the code with the most valid-line units (ties: smallest code)."""
+    units = _valid_lines(spark, data_dir).groupBy("StockCode").agg(F.sum("Quantity").alias("units"))
+    return units.orderBy(F.col("units").desc(), "StockCode").limit(1).select(F.col("StockCode").alias("term"))
+
+
+def related_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.related_rules(_rules(spark, data_dir), _top_unit_code(spark, data_dir), "exact")
+
+
+def rule_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.rule_graph(related_rules(spark, data_dir), 20, 30)
+
+
+def strongest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.strongest_rules(_rules(spark, data_dir), 10, 25)
+
+
+def lift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.histogram(_rules(spark, data_dir), "lift", 30)
+
+
+def lookup_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = _rules(spark, data_dir)
+    top3 = rules.orderBy(*rule_reports.rule_order()).limit(3).select("rule_id")
+    ids = top3.unionByName(spark.createDataFrame([("no-such-rule",)], "rule_id string"))
+    return rule_reports.lookup_rows(rules, ids, "rule_id")
+
+
+def count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.count_rules(_rules(spark, data_dir), 2.0, 1.0)
+
+
+def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = tables.save_table(df, f"{new_work_dir(spark, name)}/{name}")
+    return spark.read.parquet(path)
+
+
+def update_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _rules(spark, data_dir)
+    patch = _rules(spark, data_dir, since=RECENT_PERIOD_START)
+    patched = results.update_rows(target, patch, ["rule_id"], ["confidence", "lift", "support"])
+    return _write_and_read(spark, patched, "association_rules_patched")
+
+
+def delete_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = _rules(spark, data_dir)
+    doomed = rules.filter(rule_reports.involves_codes()).select("rule_id")
+    return _write_and_read(spark, results.delete_rows(rules, doomed, ["rule_id"]), "association_rules_pruned")
+
+
+def publish_rules_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _rules(spark, data_dir, before=RECENT_PERIOD_START)
+    new = _rules(spark, data_dir)
+    return _write_and_read(spark, results.upsert_rows(target, new, ["rule_id"]), "association_rules_upserted")
