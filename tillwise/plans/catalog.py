@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import baskets, cleaning, quality, rfm, rule_reports, trends
+from tillwise.operators import baskets, cleaning, forecast, forecast_reports, quality, rfm, rule_reports, trends
+from tillwise.operators import series as S
 from tillwise.plans import jobs
 from tillwise.session import new_work_dir, use_utc
 from tillwise.sources import results, tables
@@ -225,3 +226,114 @@ def publish_rules_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _rules(spark, data_dir, before=RECENT_PERIOD_START)
     new = _rules(spark, data_dir)
     return _write_and_read(spark, results.upsert_rows(target, new, ["rule_id"]), "association_rules_upserted")
+
+
+# ---------------------------------------------------------------- demand series and forecasts
+
+def _forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.valid_sales(_raw(spark, data_dir), require_customer=False, require_date=True)
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.daily_sales(_forecast_lines(spark, data_dir))
+
+
+def top_product_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.top_product_series(daily_sales(spark, data_dir), 50)
+
+
+def active_product_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.active_product_series(top_product_series(spark, data_dir), 30)
+
+
+def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.fill_series_gaps(active_product_series(spark, data_dir), 10)
+
+
+def demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.demand_profile(fill_series_gaps(spark, data_dir), 0.6)
+
+
+def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.cap_outliers(fill_series_gaps(spark, data_dir))
+
+
+def add_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.holiday_calendar(fill_series_gaps(spark, data_dir), tables.holiday_dates(spark, data_dir), 30)
+
+
+def weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.weekday_forecast(fill_series_gaps(spark, data_dir), 30)
+
+
+def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.safety_stock(weekday_forecast(spark, data_dir), 0.95)
+
+
+def stock_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stock_recommendation(safety_stock(spark, data_dir))
+
+
+def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    filled = fill_series_gaps(spark, data_dir)
+    return S.actual_vs_forecast(filled, S.cap_outliers(filled), 30)
+
+
+def _forecast_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_fits(fill_series_gaps(spark, data_dir), tables.holiday_dates(spark, data_dir), 30)
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_demand(_forecast_fits(spark, data_dir))
+
+
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_components(_forecast_fits(spark, data_dir))
+
+
+def forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _forecast_lines(spark, data_dir)
+    busiest = (lines.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_lines"))
+               .orderBy(F.col("_lines").desc(), "StockCode").limit(1).select("StockCode"))
+    one = S.daily_sales(lines).join(F.broadcast(busiest), "StockCode", "left_semi")
+    return forecast.forecast_baseline(one, 30)
+
+
+def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "forecast_job")
+    result = jobs.forecast_job(spark, _raw(spark, data_dir), tables.holiday_dates(spark, data_dir), out)
+    return result.read(spark, "demand_forecasts")
+
+
+def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.search_products(weekday_forecast(spark, data_dir), "a")
+
+
+def forecast_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.forecast_kpis(weekday_forecast(spark, data_dir), 7)
+
+
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.forecast_comparison(weekday_forecast(spark, data_dir), 10, None)
+
+
+def safety_stock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.safety_stock_ranking(safety_stock(spark, data_dir), "", "safety_stock", 20)
+
+
+def safety_stock_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.box_stats(safety_stock(spark, data_dir), "safety_stock", 1.5)
+
+
+def safety_stock_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.safety_stock_kpis(safety_stock(spark, data_dir), "")
+
+
+def scan_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_reports.scan_results(weekday_forecast(spark, data_dir),
+                                         [F.col("StockCode"), F.col("ds")], None, 10000)
+
+
+def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    top = S.top_products(daily_sales(spark, data_dir), 1)
+    return forecast_reports.product_forecast(weekday_forecast(spark, data_dir), top, 30, 1000)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.operators import baskets, cleaning, quality
+from tillwise.operators import baskets, cleaning, forecast, quality
+from tillwise.operators import series as S
 from tillwise.sources.results import conform_result, upsert_rows
 from tillwise.sources.tables import save_table
 
@@ -94,3 +95,38 @@ def basket_job(spark: SparkSession, lines: DataFrame, out_dir: str, min_basket_s
     result.tables["published_rules"] = publish_keyed(spark, written, f"{out_dir}/published/association_rules",
                                                      ["rule_id"])
     return result
+
+
+def forecast_lines(lines: DataFrame) -> DataFrame:
+    """Positive quantity and price with a parsed date; raw (string dates) or cleaned input."""
+    if dict(lines.dtypes).get("InvoiceDate") == "string":
+        return cleaning.valid_sales(lines.select(*schemas.RAW_COLUMNS), require_customer=False,
+                                    require_date=True)
+    return lines.filter((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0) & F.col("InvoiceDate").isNotNull())
+
+
+def forecast_job(spark: SparkSession, lines: DataFrame, holidays: DataFrame, out_dir: str,
+                 top_n: int = 50, periods: int = 30, service_level: float = 0.95,
+                 max_idle_days: int = 30, min_days: int = 10) -> JobResult:
+    """Lines -> demand_forecasts and safety_stock for the top products; failed fits reported.
+
+    The fitted rows are written once to a staging table; the forecasts, the
+    safety stock and the failure report are all read from it.
+    """
+    daily = S.daily_sales(forecast_lines(lines))
+    filled = S.fill_series_gaps(S.active_product_series(S.top_product_series(daily, top_n), max_idle_days),
+                                min_days)
+    result = JobResult()
+    result.tables["forecast_fits"] = save_table(forecast.forecast_fits(filled, holidays, periods),
+                                                f"{out_dir}/forecast_fits")
+    fits = result.read(spark, "forecast_fits")
+    horizon = forecast.forecast_demand(fits)
+    published = conform_result(horizon, schemas.FORECASTS,
+                               {"ds": "Date", "yhat": "ForecastQuantity", "yhat_lower": "LowerBound",
+                                "yhat_upper": "UpperBound"})
+    result.tables["demand_forecasts"] = save_table(published, f"{out_dir}/demand_forecasts")
+    result.tables["safety_stock"] = save_table(
+        conform_result(S.safety_stock(horizon, service_level), schemas.SAFETY_STOCK), f"{out_dir}/safety_stock")
+    result.tables["forecast_failures"] = save_table(forecast.fit_status(fits), f"{out_dir}/forecast_failures")
+    result.reports["forecast_failures"] = result.read(spark, "forecast_failures")
+    return result
