@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import baskets, cleaning, forecast, forecast_reports, quality, rfm, rule_reports, trends
+from tillwise.operators import (alerts, baskets, cleaning, clustering, forecast, forecast_reports, live_reports,
+                                metrics, quality, rfm, rule_reports, trends)
 from tillwise.operators import series as S
 from tillwise.plans import jobs
 from tillwise.session import new_work_dir, use_utc
-from tillwise.sources import results, tables
+from tillwise.sources import results, stream, tables
+from tillwise.streaming import live
 
 # The history span of the invoice export, used for the fixed month columns.
 HISTORY_FIRST_MONTH = "2023-12"
@@ -337,3 +339,248 @@ def scan_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     top = S.top_products(daily_sales(spark, data_dir), 1)
     return forecast_reports.product_forecast(weekday_forecast(spark, data_dir), top, 30, 1000)
+
+
+# ---------------------------------------------------------------- customer clusters
+
+def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.compute_rfm(_clean(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.standardize_features(_rfm(spark, data_dir))
+
+
+def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_customers(standardize_features(spark, data_dir), k=5, seed=42, max_iter=20)
+
+
+def _score_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in clustering for the cluster reports: cluster = R_Score - 1."""
+    return rfm_segments(spark, data_dir).select("CustomerID", (F.col("R_Score") - 1).cast("int").alias("Cluster"))
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = standardize_features(spark, data_dir).join(_score_clusters(spark, data_dir), "CustomerID")
+    return clustering.silhouette(feats, list(clustering.Z_COLUMNS), "Cluster")
+
+
+def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_stats(_score_clusters(spark, data_dir), _rfm(spark, data_dir))
+
+
+def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = _score_clusters(spark, data_dir)
+    stats = clustering.cluster_stats(members, _rfm(spark, data_dir))
+    return clustering.label_clusters(members, stats).select("CustomerID", "Cluster", "ClusterLabel")
+
+
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.segment_distribution(label_clusters(spark, data_dir))
+
+
+def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.k_sweep(standardize_features(spark, data_dir), range(3, 8), 42, 20)
+
+
+def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "segmentation_job")
+    return jobs.segmentation_job(spark, _clean(spark, data_dir), out).read(spark, "customer_segments")
+
+
+def _basket_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.top_item_features(_baskets(spark, data_dir, 1), dims=20)
+
+
+def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.gaussian_mixture_clusters(_basket_vectors(spark, data_dir), k=5, seed=42) \
+        .select("InvoiceNo", "Cluster", "probability")
+
+
+def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = _basket_vectors(spark, data_dir)
+    density = baskets.density_clusters(_baskets(spark, data_dir, 1), min_samples=5)
+    return clustering.compare_clusterings(vectors, density, k=5, seed=42)
+
+
+# ---------------------------------------------------------------- live feed
+
+STREAM_FILE_PATTERN = "stream_records*.parquet"
+
+
+def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stream.read_transaction_stream(spark, data_dir, "files", file_pattern=STREAM_FILE_PATTERN)
+
+
+def _stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded stream lines with an event time, from the stored records as a table."""
+    use_utc(spark)
+    return metrics.stream_lines(stream.decode_transactions(tables.stream_records(spark, data_dir)))
+
+
+def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "decode")
+    path = live.decode_to_table(_records_stream(spark, data_dir), out)
+    return live.read_table(spark, path, "decoded_transactions")
+
+
+def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = stream.encode_transactions(_clean(spark, data_dir))
+    path = f"{new_work_dir(spark, 'encode')}/messages"
+    stream.write_messages(messages, path)
+    return spark.read.parquet(path)
+
+
+def live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.live_revenue(_stream_lines(spark, data_dir))
+
+
+def live_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.live_products(_stream_lines(spark, data_dir))
+
+
+def live_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.live_customer_activity(_stream_lines(spark, data_dir))
+
+
+def revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.revenue_metrics(_stream_lines(spark, data_dir))
+
+
+def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.product_metrics(_stream_lines(spark, data_dir))
+
+
+def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.customer_metrics(_stream_lines(spark, data_dir))
+
+
+def hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.hourly_trends(_stream_lines(spark, data_dir))
+
+
+def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.country_metrics(_stream_lines(spark, data_dir))
+
+
+def all_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "live_metrics")
+    paths = live.run_all_metrics(spark, _records_stream(spark, data_dir), out)
+    counts = [live.read_table(spark, p, name).agg(F.lit(name).alias("metric"),
+                                                  F.count(F.lit(1)).alias("row_count"))
+              for name, p in paths.items()]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "live_job")
+    paths = live.run_live_job(spark, _records_stream(spark, data_dir), out, threshold=2.5)
+    return live.read_table(spark, paths["live_revenue"], "live_revenue")
+
+
+def live_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.live_inventory_alerts(_stream_lines(spark, data_dir), threshold=2.5)
+
+
+def high_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.high_demand_alerts(_stream_lines(spark, data_dir), 2.5)
+
+
+def stock_out_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.stock_out_risk(_stream_lines(spark, data_dir), tables.stock_levels(spark, data_dir), 24.0)
+
+
+def high_sell_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.high_sell_rate(_stream_lines(spark, data_dir), 100.0)
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.price_anomalies(_stream_lines(spark, data_dir), 1.5)
+
+
+def suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.suspicious_activity(_stream_lines(spark, data_dir), 5.0, 50, 10000.0)
+
+
+def _alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alerts table computed over the whole feed as a batch."""
+    return alerts.stacked_alerts(alerts.all_alerts(_stream_lines(spark, data_dir)))
+
+
+def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "alerts")
+    path = live.run_all_alerts(spark, _records_stream(spark, data_dir), out)
+    return live.read_table(spark, path, "alerts")
+
+
+def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alert_summary(_alerts_table(spark, data_dir))
+
+
+def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.recent_alerts(_alerts_table(spark, data_dir), hours=1, limit=100)
+
+
+def alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.alert_kpis(_alerts_table(spark, data_dir), hours=24)
+
+
+def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.alert_feed(_alerts_table(spark, data_dir), limit=10)
+
+
+def recent_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.recent_revenue(revenue_metrics(spark, data_dir), minutes=15, limit=1000)
+
+
+def recent_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.recent_top_products(live_products(spark, data_dir), minutes=10, limit=10)
+
+
+def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.revenue_kpis(recent_revenue(spark, data_dir))
+
+
+def revenue_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.revenue_timeline(recent_revenue(spark, data_dir))
+
+
+def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.country_totals(recent_revenue(spark, data_dir))
+
+
+def product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live_reports.product_leaderboard(live_products(spark, data_dir), minutes=10, top_n=10)
+
+
+# ---------------------------------------------------------------- jobs and table overview
+
+def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "preprocess_job")
+    return jobs.preprocess_job(spark, _raw(spark, data_dir), out).read(spark, "cleaned_transactions")
+
+
+def batch_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "batch_all_jobs")
+    return jobs.batch_all_jobs(spark, _raw(spark, data_dir), tables.holiday_dates(spark, data_dir), out)
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each published result table once, then reports row counts and stored bytes."""
+    out = new_work_dir(spark, "results")
+    produced = {
+        "association_rules": basket_job(spark, data_dir),
+        "demand_forecasts": weekday_forecast(spark, data_dir),
+        "safety_stock": safety_stock(spark, data_dir),
+        "customer_segments": rfm_segments(spark, data_dir),
+        "live_revenue": revenue_metrics(spark, data_dir),
+        "alerts": _alerts_table(spark, data_dir),
+    }
+    paths = {}
+    for name, df in produced.items():
+        paths[name] = tables.save_table(df, f"{out}/{name}")
+    return results.table_overview(spark, paths)

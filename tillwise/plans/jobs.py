@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.operators import baskets, cleaning, forecast, quality
+from tillwise.operators import baskets, cleaning, clustering, forecast, quality, rfm
 from tillwise.operators import series as S
 from tillwise.sources.results import conform_result, upsert_rows
 from tillwise.sources.tables import save_table
@@ -130,3 +130,73 @@ def forecast_job(spark: SparkSession, lines: DataFrame, holidays: DataFrame, out
     result.tables["forecast_failures"] = save_table(forecast.fit_status(fits), f"{out_dir}/forecast_failures")
     result.reports["forecast_failures"] = result.read(spark, "forecast_failures")
     return result
+
+
+def segmentation_job(spark: SparkSession, clean: DataFrame, out_dir: str, k: int = 5, seed: int = 42,
+                     max_iter: int = 20) -> JobResult:
+    """Clean lines -> customer_segments: RFM scores and segment, k-means cluster and its label.
+
+    Also writes cluster_summary (size and mean RFM per cluster).  The RFM table
+    is written first, so scoring, clustering and labelling read materialised rows.
+    """
+    result = JobResult()
+    result.tables["customer_rfm"] = save_table(rfm.rfm_segments(rfm.compute_rfm(clean)), f"{out_dir}/customer_rfm")
+    scored = result.read(spark, "customer_rfm")
+    feats = clustering.standardize_features(scored)
+    members = clustering.cluster_customers(feats, k, seed, max_iter)
+    stats = clustering.cluster_stats(members, scored)
+    labelled = clustering.label_clusters(members, stats)
+    segments = scored.join(labelled, "CustomerID")
+    result.tables["customer_segments"] = save_table(conform_result(segments, schemas.CUSTOMER_SEGMENTS),
+                                                    f"{out_dir}/customer_segments")
+    result.tables["cluster_summary"] = save_table(
+        clustering.cluster_stats(result.read(spark, "customer_segments"), scored), f"{out_dir}/cluster_summary")
+    result.reports["cluster_summary"] = result.read(spark, "cluster_summary")
+    return result
+
+
+def batch_all_jobs(spark: SparkSession, raw: DataFrame, holidays: DataFrame, out_dir: str) -> DataFrame:
+    """Run the four batch jobs in one session; later jobs read the written cleaned table.
+
+    Returns one row per written table with its row count and the job status.
+    A failing job is reported as 'failed' and does not stop jobs that do not
+    need its output.
+    """
+    rows: list[tuple[str, str, str]] = []
+    done: dict[str, str] = {}
+
+    def attempt(job: str, names: list[str], run):
+        try:
+            res = run()
+            for n in names:
+                done[n] = res.tables[n]
+                rows.append((job, n, "ok"))
+        except Exception:
+            for n in names:
+                rows.append((job, n, "failed"))
+            return None
+        return res
+
+    pre = attempt("preprocess", ["cleaned_transactions", "returns_transactions"],
+                  lambda: preprocess_job(spark, raw, f"{out_dir}/preprocess"))
+    cleaned = spark.read.parquet(pre.tables["cleaned_transactions"]) if pre else None
+    for job, names, fn in (
+            ("basket", ["association_rules"], lambda: basket_job(spark, cleaned, f"{out_dir}/basket")),
+            ("forecast", ["demand_forecasts", "safety_stock"],
+             lambda: forecast_job(spark, cleaned, holidays, f"{out_dir}/forecast")),
+            ("segmentation", ["customer_segments"],
+             lambda: segmentation_job(spark, cleaned, f"{out_dir}/segmentation"))):
+        if cleaned is None:
+            rows.extend((job, n, "failed") for n in names)
+        else:
+            attempt(job, names, fn)
+    counts = None
+    for job, name, status in rows:
+        if status == "ok":
+            part = spark.read.parquet(done[name]).agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            part = spark.createDataFrame([(0,)], "row_count bigint")
+        part = part.select(F.lit(job).alias("job"), F.lit(name).alias("table_name"),
+                           F.col("row_count").cast("long").alias("row_count"), F.lit(status).alias("status"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts

@@ -1,0 +1,47 @@
+"""Idempotent keyed sinks for Structured Streaming on plain Parquet.
+
+Each micro-batch of an update-mode query is written to its own
+``batch_id=N`` folder with overwrite, so a replayed batch rewrites exactly the
+same folder and changes nothing.  The current table is the latest row per key
+(the row from the greatest batch id), computed with a partial aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def upsert_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each micro-batch under its batch id.
+
+    A failed write raises, which stops the query; the batch is retried from
+    the checkpoint on restart.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    return write
+
+
+def append_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """Same layout for append-only streams (every row kept, replay-safe)."""
+    return upsert_batches(table_dir)
+
+
+def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The current keyed table: for each key, the row of the newest batch."""
+    raw = spark.read.parquet(table_dir)
+    values = [c for c in raw.columns if c != "batch_id"]
+    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select("_row.*")
+
+
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows of an append-only batch table."""
+    return spark.read.parquet(table_dir).drop("batch_id")
+
+
+def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
+    return spark.createDataFrame([], df.schema)
