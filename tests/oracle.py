@@ -31,7 +31,7 @@ def run_duckdb(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
