@@ -10,8 +10,11 @@ with a piecewise-linear trend whose slope may change at evenly spaced
 changepoints in the first 80% of the history, Fourier terms for the weekly
 (order 3) and yearly (order 10) cycles, and one holiday indicator.  Priors on
 each term become ridge penalties, so a fit is one small least-squares solve and
-is exactly repeatable.  Interval bounds come from the residual spread, widened
-with the distance into the horizon.
+is exactly repeatable.  Yearly terms are fitted only when the history covers a
+whole year (with less, they are not identified and extrapolate wildly), and
+seasonal penalties have a small floor that grows with the history length.
+Interval bounds come from the residual spread, widened with the distance into
+the horizon.
 
 This module depends only on NumPy and pandas: it runs inside ``applyInPandas``
 tasks, one product (a few hundred days) per call.
@@ -55,6 +58,10 @@ SPECS = {
 
 # Assumed noise variance of the scaled series when turning priors into penalties.
 _NOISE_VAR = 0.05
+# Smallest penalty per observation on seasonal terms, so nearly collinear terms stay bounded.
+_MIN_SEASON_PENALTY = 1e-3
+# Yearly terms are only identified once the history covers a whole year.
+_YEAR_COVERAGE = 365
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -99,15 +106,17 @@ def fit_forecast(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, is_hist:
     t = (days - d0) / max(d1 - d0, 1.0)
 
     trend_x = _trend_basis(t, spec, n_hist)
+    yearly_order = spec.yearly_order if d1 - d0 + 1 >= _YEAR_COVERAGE else 0
     season_x = np.column_stack([_fourier(days, WEEK_DAYS, spec.weekly_order),
-                                _fourier(days, YEAR_DAYS, spec.yearly_order)])
+                                _fourier(days, YEAR_DAYS, yearly_order)])
     n_week = 2 * spec.weekly_order
     hol_x = holiday.astype(float)[:, None] if spec.use_holidays else np.zeros((len(days), 0))
     extra_x = np.column_stack([season_x, hol_x])
 
     n_hinge = trend_x.shape[1] - 2
     trend_pen = np.r_[1e-6, 1e-6, np.full(n_hinge, _NOISE_VAR / spec.changepoint_prior ** 2)]
-    extra_pen = np.r_[np.full(season_x.shape[1], _NOISE_VAR / spec.seasonality_prior ** 2),
+    season_pen = max(_NOISE_VAR / spec.seasonality_prior ** 2, _MIN_SEASON_PENALTY * n_hist)
+    extra_pen = np.r_[np.full(season_x.shape[1], season_pen),
                       np.full(hol_x.shape[1], _NOISE_VAR / spec.holiday_prior ** 2)]
 
     if not spec.multiplicative:
