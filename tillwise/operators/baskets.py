@@ -36,13 +36,20 @@ def _basket_count(baskets: DataFrame) -> DataFrame:
     return baskets.agg(F.count(F.lit(1)).alias("_N"))
 
 
+def _fp_growth(baskets: DataFrame, min_support: float, min_confidence: float,
+               num_partitions: int | None):
+    """Parallel FP-Growth; conditional trees are spread over ``num_partitions`` groups
+    (default: the cluster's parallelism, not the possibly coalesced input partitioning)."""
+    parts = num_partitions or baskets.sparkSession.sparkContext.defaultParallelism
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence,
+                  numPartitions=parts)
+    return fp.fit(baskets.select("items"))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
                       num_partitions: int | None = None) -> DataFrame:
     """All itemsets contained in at least ``ceil(min_support * N)`` baskets (parallel FP-Growth)."""
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets.select("items"))
+    model = _fp_growth(baskets, min_support, 1.0, num_partitions)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq")
     return (sets.crossJoin(F.broadcast(_basket_count(baskets)))
             .select("items", "freq", (F.col("freq") / F.col("_N")).alias("support")))
@@ -66,13 +73,12 @@ def format_rules(rules: DataFrame) -> DataFrame:
 
 
 def association_rules(baskets: DataFrame, min_support: float = 0.01,
-                      min_confidence: float = 0.3) -> DataFrame:
+                      min_confidence: float = 0.3, num_partitions: int | None = None) -> DataFrame:
     """Rules ``A -> c`` with a single-item consequent and confidence >= the minimum.
 
     ``support = freq(A + c) / N``, ``lift = confidence / (freq(c) / N)``.
     """
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    model = fp.fit(baskets.select("items"))
+    model = _fp_growth(baskets, min_support, min_confidence, num_partitions)
     rules = model.associationRules.select("antecedent", "consequent", "confidence", "lift", "support")
     return format_rules(rules)
 
