@@ -127,3 +127,19 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     before = sorted(read_latest(spark, path, ["k"]).collect())
     write(b1, 1)
     assert sorted(read_latest(spark, path, ["k"]).collect()) == before == [("a", 1), ("b", 5)]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-5, 5)), min_size=1, max_size=60),
+       st.integers(1, 7))
+def test_exact_quantiles_equal_numpy(spark, rows, partitions):
+    import numpy as np
+
+    from tillwise.functions.ranking import exact_quantiles
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: (r.q1, r.med, r.q3) for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], ["q1", "med", "q3"],
+                                                             partitions=partitions).collect()}
+    for g in {r[0] for r in rows}:
+        vals = np.array([v for k, v in rows if k == g], dtype=float)
+        want = np.percentile(vals, [25, 50, 75], method="linear")
+        assert np.allclose(got[g], want)

@@ -69,3 +69,50 @@ def with_ntile(df: DataFrame, order: Sequence[str | Column], buckets: int, out_c
     """Distributed equivalent of ``ntile(buckets) over (order by ...)``."""
     ranked = with_positions(df, order, "_pos", "_n_total")
     return ranked.withColumn(out_col, ntile_of("_pos", "_n_total", buckets)).drop("_pos", "_n_total")
+
+
+def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequence[float],
+                    names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Exact quantiles per group with linear interpolation at position ``p * (n - 1)``.
+
+    No task holds a whole group: values are first reduced to a histogram
+    (value, count), which is range-partitioned on (group, value) and
+    checkpointed; each partition gets local running counts, and per-partition
+    totals (one row per partition and group, broadcast) give global offsets.
+    The rows holding the two order statistics around each position are then
+    picked out with one conditional aggregate.
+    """
+    names = list(names or [f"q{p}" for p in probs])
+    n_parts = partitions or _num_partitions(df)
+    hist = (df.select(group_col, value_col).where(F.col(value_col).isNotNull())
+            .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_w")))
+    ranged = (hist.repartitionByRange(n_parts, group_col, value_col)
+              .withColumn("_pid", F.spark_partition_id()))
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+    local = Window.partitionBy("_pid", group_col).orderBy(value_col) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn("_before", F.coalesce(F.sum("_w").over(local), F.lit(0)))
+    per_part = ranged.groupBy("_pid", group_col).agg(F.sum("_w").alias("_pw"))
+    earlier = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_pid", group_col,
+        F.coalesce(F.sum("_pw").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_pw").over(Window.partitionBy(group_col)).alias("_n"))
+    cum = (with_local.join(F.broadcast(offsets), ["_pid", group_col])
+           .withColumn("_start", F.col("_offset") + F.col("_before")))
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            holds = (F.col("_start") <= idx) & (idx < F.col("_start") + F.col("_w"))
+            aggs.append(F.max(F.when(holds, F.col(value_col))).alias(f"_{side}{i}"))
+    aggs.append(F.first("_n").alias("_n"))
+    picked = cum.groupBy(group_col).agg(*aggs)
+    out = [F.col(group_col)]
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        out.append((lo + (hi - lo) * frac).alias(name))
+    return picked.select(*out)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.columns import percent
+from tillwise.functions.ranking import exact_quantiles
 
 RAW_EXPECTED_TYPES = {
     "InvoiceNo": "string", "StockCode": "string", "Description": "string", "Quantity": "int",
@@ -164,18 +165,18 @@ def validate_transactions(df: DataFrame, key: Sequence[str] = ("InvoiceNo", "Sto
 def summary_stats(df: DataFrame, columns: Sequence[str] = ("Quantity", "UnitPrice", "TotalAmount")) -> DataFrame:
     """count, mean, median, min, max, sample std and quartiles per numeric column.
 
-    Quantiles are exact with linear interpolation; the partial aggregates hold
-    value counts, so memory follows the number of distinct values.
+    Moments come from one partial aggregation; quantiles are exact (linear
+    interpolation) and computed with the distributed histogram method, so no
+    task has to hold all distinct values of a column.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("_ord"),
                  F.col(c).cast("double").alias("v"))
         for i, c in enumerate(columns)])).alias("_r")).select("_r.*")
-    stats = long.groupBy("column_name", "_ord").agg(
+    moments = long.groupBy("column_name", "_ord").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"),
-        F.percentile("v", F.lit(0.5)).alias("median"),
         F.min("v").alias("min"), F.max("v").alias("max"),
-        F.stddev_samp("v").alias("std"),
-        F.percentile("v", F.lit(0.25)).alias("q1"),
-        F.percentile("v", F.lit(0.75)).alias("q3"))
-    return stats.orderBy("_ord").drop("_ord")
+        F.stddev_samp("v").alias("std"))
+    quantiles = exact_quantiles(long, "column_name", "v", [0.5, 0.25, 0.75], ["median", "q1", "q3"])
+    stats = moments.join(quantiles, "column_name", "left")
+    return stats.orderBy("_ord").select("column_name", "count", "mean", "median", "min", "max", "std", "q1", "q3")
