@@ -143,3 +143,9 @@ def test_exact_quantiles_equal_numpy(spark, rows, partitions):
         vals = np.array([v for k, v in rows if k == g], dtype=float)
         want = np.percentile(vals, [25, 50, 75], method="linear")
         assert np.allclose(got[g], want)
+
+
+def test_forecast_accuracy_scores_held_out_days(spark):
+    acc = forecast.forecast_accuracy(_planted_series(spark, 300), None, holdout_days=28, min_train_days=56).first()
+    assert acc.days == 28 and acc.mae_model >= 0 and acc.mae_weekday >= 0
+    assert acc.mae_model < acc.mae_weekday  # the trend is carried by the model, not by weekday means

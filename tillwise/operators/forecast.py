@@ -89,3 +89,28 @@ def forecast_baseline(series: DataFrame, periods: int = 30) -> DataFrame:
     fits = _fit(model_grid(series, None, periods, "baseline"))
     return (fits.filter(F.col("status") == "ok")
             .select("StockCode", "ds", "is_future", "yhat", "yhat_lower", "yhat_upper"))
+
+
+def forecast_accuracy(filled: DataFrame, holidays: DataFrame | None, holdout_days: int = 28,
+                      min_train_days: int = 56) -> DataFrame:
+    """Held-out accuracy: refit on all but each product's last ``holdout_days`` and
+    compare the routed model and the weekday rule with what was actually sold.
+
+    Products with fewer than ``min_train_days`` training days are skipped.
+    Returns per product: strategy, days scored, mean actual units and the mean
+    absolute error of both methods.
+    """
+    last = filled.groupBy("StockCode").agg(F.max("Date").alias("_last"), F.min("Date").alias("_first"))
+    cut = last.withColumn("_cut", F.date_sub("_last", holdout_days)).filter(
+        F.datediff("_cut", "_first") + 1 >= min_train_days)
+    train = filled.join(cut, "StockCode").filter(F.col("Date") <= F.col("_cut")).select(*filled.columns)
+    actual = (filled.join(cut, "StockCode").filter(F.col("Date") > F.col("_cut"))
+              .select("StockCode", F.col("Date").alias("ds"), F.col("Quantity").cast("double").alias("actual")))
+    model = forecast_demand(forecast_fits(train, holidays, holdout_days)) \
+        .select("StockCode", "ds", F.col("yhat").alias("model"), "strategy")
+    rule = S.weekday_forecast(train, holdout_days).select("StockCode", "ds", F.col("yhat").alias("rule"))
+    scored = actual.join(model, ["StockCode", "ds"]).join(rule, ["StockCode", "ds"])
+    return scored.groupBy("StockCode", "strategy").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("actual").alias("mean_actual"),
+        F.avg(F.abs(F.col("model") - F.col("actual"))).alias("mae_model"),
+        F.avg(F.abs(F.col("rule") - F.col("actual"))).alias("mae_weekday"))

@@ -180,3 +180,30 @@ def summary_stats(df: DataFrame, columns: Sequence[str] = ("Quantity", "UnitPric
     quantiles = exact_quantiles(long, "column_name", "v", [0.5, 0.25, 0.75], ["median", "q1", "q3"])
     stats = moments.join(quantiles, "column_name", "left")
     return stats.orderBy("_ord").select("column_name", "count", "mean", "median", "min", "max", "std", "q1", "q3")
+
+
+def feed_quality(records: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Health of a message feed: copies, re-sent messages and unusable records.
+
+    ``copy_rows`` are rows repeating an earlier (topic, partition, offset);
+    ``resent_records`` are distinct positions whose exact key and value were
+    already delivered at another position; ``undecodable`` carry a value that
+    is not a transaction message; ``missing_event_time`` decode but have no
+    usable event time.  Each figure is one aggregate over a partial grouping.
+    """
+    positions = records.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("key").alias("key"), F.first("value").alias("value"))
+    messages = positions.groupBy("key", "value").agg(F.count(F.lit(1)).alias("_positions"))
+    pos = positions.agg(F.sum("_copies").alias("total_records"), F.count(F.lit(1)).alias("distinct_positions"))
+    msg = messages.agg(F.count(F.lit(1)).alias("distinct_messages"),
+                       F.sum(F.col("_positions") - 1).alias("resent_records"))
+    dec = decoded.agg(
+        F.count_if(F.col("InvoiceNo").isNull()).alias("undecodable"),
+        F.count_if(F.col("InvoiceNo").isNotNull() & F.col("EventTime").isNull()).alias("missing_event_time"))
+    out = pos.crossJoin(msg).crossJoin(dec)
+    return out.select(
+        F.col("total_records").cast("long"), F.col("distinct_positions").cast("long"),
+        F.col("distinct_messages").cast("long"),
+        (F.col("total_records") - F.col("distinct_positions")).cast("long").alias("copy_rows"),
+        F.col("resent_records").cast("long"), F.col("undecodable").cast("long"),
+        F.col("missing_event_time").cast("long"))

@@ -54,3 +54,23 @@ def country_month_revenue(clean: DataFrame, first_month: str, last_month: str) -
              .select("Country", F.date_format("InvoiceDate", "yyyy-MM").alias("month"), "TotalAmount"))
     wide = pivot_matrix(dated, "Country", "month", "TotalAmount", labels)
     return wide.select("Country", *[F.col(f"`{m}`").alias("m_" + m.replace("-", "_")) for m in labels])
+
+
+def returns_by_product(parsed: DataFrame) -> DataFrame:
+    """Returned and sold units per product and UTC month, with the return rate.
+
+    ``parsed`` are raw lines after ``cleaning.parse_lines`` (trimmed codes,
+    parsed dates).  Returns are lines with negative quantity; sales are lines
+    with positive quantity and price.  Undated lines are left out.
+    """
+    dated = parsed.filter(F.col("InvoiceDate").isNotNull())
+    month = F.date_format("InvoiceDate", "yyyy-MM")
+    returned = F.when(F.col("Quantity") < 0, -F.col("Quantity"))
+    sold = F.when((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0), F.col("Quantity"))
+    agg = dated.groupBy("StockCode", month.alias("month")).agg(
+        F.coalesce(F.sum(returned), F.lit(0)).cast("long").alias("returned_units"),
+        F.count(returned).alias("return_lines"),
+        F.coalesce(F.sum(sold), F.lit(0)).cast("long").alias("sold_units"))
+    agg = agg.filter(F.col("return_lines") > 0)
+    return agg.withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"),
+                                                      F.col("sold_units").cast("double")))

@@ -584,3 +584,20 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in produced.items():
         paths[name] = tables.save_table(df, f"{out}/{name}")
     return results.table_overview(spark, paths)
+
+
+# ---------------------------------------------------------------- further reports
+
+def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    records = tables.stream_records(spark, data_dir)
+    return quality.feed_quality(records, stream.decode_transactions(records))
+
+
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.returns_by_product(cleaning.parse_lines(_raw(spark, data_dir)))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_accuracy(fill_series_gaps(spark, data_dir), tables.holiday_dates(spark, data_dir),
+                                      holdout_days=28, min_train_days=56)
