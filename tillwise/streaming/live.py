@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import alerts as A
 from tillwise.operators import metrics as M
 from tillwise.sources.stream import decode_transactions
-from tillwise.streaming.sinks import read_appended, read_latest, upsert_batches
+from tillwise.streaming.sinks import read_appended, read_latest, seed_table, upsert_batches
 
 ALERT_TABLE_KEYS = {
     "inventory_alerts": ["AlertType", "WindowStart", "StockCode", "Description"],
@@ -26,6 +26,7 @@ ALERT_TABLE_KEYS = {
 
 
 def _start(df: DataFrame, name: str, out_dir: str, mode: str, trigger: str):
+    seed_table(df.sparkSession, f"{out_dir}/{name}", df.schema)
     writer = (df.writeStream.outputMode(mode)
               .foreachBatch(upsert_batches(f"{out_dir}/{name}"))
               .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))

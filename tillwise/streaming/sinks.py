@@ -25,9 +25,10 @@ def upsert_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def append_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """Same layout for append-only streams (every row kept, replay-safe)."""
-    return upsert_batches(table_dir)
+def seed_table(spark: SparkSession, table_dir: str, schema) -> None:
+    """Create the table with an empty ``batch_id=-1`` part carrying its schema, so a
+    run that receives no data still leaves a readable, empty table."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table_dir}/batch_id=-1")
 
 
 def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +42,3 @@ def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> Dat
 def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rows of an append-only batch table."""
     return spark.read.parquet(table_dir).drop("batch_id")
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
