@@ -43,3 +43,13 @@ def ellipsize(c: str | Column, width: int) -> Column:
     """Keep text of at most ``width`` characters, else its first ``width`` plus '...'."""
     c = col_(c)
     return F.when(F.length(c) <= width, c).otherwise(F.concat(F.substring(c, 1, width), F.lit("...")))
+
+
+def snapped(c: str | Column, places: int = 9) -> Column:
+    """Round away floating-point noise before floor or half-even rounding.
+
+    Sums of doubles depend on the order of addition, so a value that is
+    mathematically 55 can arrive as 54.99999999999999; snapping to ``places``
+    decimals first makes whole-unit results independent of that order.
+    """
+    return F.round(col_(c), places)

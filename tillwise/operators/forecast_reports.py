@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import snapped
 from tillwise.operators.baskets import with_rank
 
 
@@ -66,9 +67,9 @@ def safety_stock_ranking(stock: DataFrame, search: str = "", sort_by: str = "saf
         top = top.limit(top_n)
     ranked = with_rank(top, order)
     return ranked.select("rank", "StockCode",
-                         F.bround("safety_stock").cast("long").alias("safety_stock"),
-                         F.bround("reorder_point").cast("long").alias("reorder_point"),
-                         F.bround("yhat").cast("long").alias("daily_demand"))
+                         F.bround(snapped("safety_stock")).cast("long").alias("safety_stock"),
+                         F.bround(snapped("reorder_point")).cast("long").alias("reorder_point"),
+                         F.bround(snapped("yhat")).cast("long").alias("daily_demand"))
 
 
 def box_stats(df: DataFrame, value_col: str, whisker: float = 1.5) -> DataFrame:
@@ -114,6 +115,6 @@ def product_forecast(forecast: DataFrame, stock_code, horizon: int = 30, cap: in
         rows = forecast.filter(F.col("StockCode") == F.trim(F.lit(stock_code)))
     first = rows.orderBy("ds").limit(min(horizon, cap))
     return first.select("StockCode", F.date_format("ds", "yyyy-MM-dd").alias("ds"),
-                        F.bround("yhat").cast("long").alias("yhat"),
-                        F.bround("yhat_lower").cast("long").alias("yhat_lower"),
-                        F.bround("yhat_upper").cast("long").alias("yhat_upper"))
+                        F.bround(snapped("yhat")).cast("long").alias("yhat"),
+                        F.bround(snapped("yhat_lower")).cast("long").alias("yhat_lower"),
+                        F.bround(snapped("yhat_upper")).cast("long").alias("yhat_upper"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import is_bank_holiday
+from tillwise.functions.columns import snapped
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -147,10 +148,10 @@ def stock_recommendation(stock: DataFrame) -> DataFrame:
     """Whole-unit advice: safety stock, reorder point, daily demand and days of cover."""
     return stock.select(
         "StockCode",
-        F.floor("safety_stock").cast("long").alias("safety_stock_units"),
-        F.floor("reorder_point").cast("long").alias("reorder_point_units"),
-        F.floor("yhat").cast("long").alias("daily_demand_units"),
-        F.floor(F.try_divide(F.col("safety_stock"), F.col("yhat"))).cast("long").alias("days_of_cover"))
+        F.floor(snapped("safety_stock")).cast("long").alias("safety_stock_units"),
+        F.floor(snapped("reorder_point")).cast("long").alias("reorder_point_units"),
+        F.floor(snapped("yhat")).cast("long").alias("daily_demand_units"),
+        F.floor(snapped(F.try_divide(F.col("safety_stock"), F.col("yhat")))).cast("long").alias("days_of_cover"))
 
 
 def actual_vs_forecast(filled: DataFrame, capped: DataFrame, periods: int = 30) -> DataFrame:
