@@ -140,26 +140,47 @@ def validate_transactions(df: DataFrame, key: Sequence[str] = ("InvoiceNo", "Sto
                           ranges: Mapping[str, tuple] = None) -> DataFrame:
     """One long report of missing, duplicate-key, type and range checks.
 
-    ``passed`` is true when no type or range row has a positive value.
+    Missing and range counts come from one wide aggregate and the duplicate
+    count from one grouping on the key, so the input is scanned twice in all;
+    type checks read only the schema.  ``passed`` is true when no type or
+    range row has a positive value.
     """
     expected = expected or {c: RAW_EXPECTED_TYPES[c] for c in
                             ("InvoiceNo", "StockCode", "Quantity", "UnitPrice")}
-    miss = missing_values(df).select(
-        F.lit("missing").alias("check"), "column_name",
-        F.col("missing_count").alias("value"), F.col("missing_pct").alias("pct"))
-    dup = (duplicate_check(df, key).filter(F.col("check") == "invoice_stock")
-           .select(F.lit("duplicate").alias("check"), F.lit(",".join(key)).alias("column_name"),
-                   F.col("duplicate_count").alias("value"), F.col("duplicate_pct").alias("pct")))
-    types = type_check(df, expected).select(
-        F.lit("type").alias("check"), "column_name",
-        F.lit(1).cast("long").alias("value"), F.lit(None).cast("double").alias("pct"))
-    rng = range_check(df, ranges).select(
-        F.lit("range").alias("check"), "column_name",
-        F.col("violation_count").alias("value"), F.col("violation_pct").alias("pct"))
-    report = miss.unionByName(dup).unionByName(types).unionByName(rng)
-    failing = (report.filter(F.col("check").isin("type", "range") & (F.col("value") > 0))
-               .agg((F.count(F.lit(1)) == 0).alias("passed")))
-    return report.crossJoin(F.broadcast(failing))
+    ranges = {c: b for c, b in (ranges or RAW_RANGES).items() if c in df.columns}
+    actual = dict(df.dtypes)
+    type_failures = [name for name, want in expected.items() if actual.get(name) != want]
+    aggs = [F.count(F.lit(1)).alias("_total")]
+    for f in df.schema.fields:
+        missing = F.col(f"`{f.name}`").isNull()
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            missing = missing | F.isnan(F.col(f"`{f.name}`"))
+        aggs.append(F.count_if(missing).alias(f"_miss_{f.name}"))
+    for c, (lo, hi) in ranges.items():
+        out = F.lit(False)
+        if lo is not None:
+            out = out | (F.col(c) < lo)
+        if hi is not None:
+            out = out | (F.col(c) > hi)
+        aggs.append(F.count_if(out).alias(f"_range_{c}"))
+    wide = df.agg(*aggs)
+    pairs = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+             .agg(F.count_if(F.col("_n") > 1).alias("_pairs")))
+
+    def row(check, name, value):
+        return F.struct(F.lit(check).alias("check"), F.lit(name).alias("column_name"),
+                        value.cast("long").alias("value"))
+    rows = [row("missing", f.name, F.col(f"`_miss_{f.name}`")) for f in df.schema.fields]
+    rows.append(row("duplicate", ",".join(key), F.col("_pairs")))
+    rows += [row("type", name, F.lit(1)) for name in type_failures]
+    rows += [row("range", c, F.col(f"_range_{c}")) for c in ranges]
+    range_total = sum((F.col(f"_range_{c}") for c in ranges), F.lit(0))
+    passed = F.lit(not type_failures) & (range_total == 0)
+    long = wide.crossJoin(pairs).select("_total", passed.alias("passed"), F.explode(F.array(*rows)).alias("_r"))
+    long = long.filter((F.col("_r.check") != "range") | (F.col("_r.value") > 0))
+    pct = F.when(F.col("_r.check") == "type", F.lit(None).cast("double")) \
+        .otherwise(percent("_r.value", "_total"))
+    return long.select("_r.check", "_r.column_name", "_r.value", pct.alias("pct"), "passed")
 
 
 def summary_stats(df: DataFrame, columns: Sequence[str] = ("Quantity", "UnitPrice", "TotalAmount")) -> DataFrame:
