@@ -149,3 +149,55 @@ def test_forecast_accuracy_scores_held_out_days(spark):
     acc = forecast.forecast_accuracy(_planted_series(spark, 300), None, holdout_days=28, min_train_days=56).first()
     assert acc.days == 28 and acc.mae_model >= 0 and acc.mae_weekday >= 0
     assert acc.mae_model < acc.mae_weekday  # the trend is carried by the model, not by weekday means
+
+
+def _records(rows):
+    """Topic records for made-up transaction messages: (offset, json text or None)."""
+    out = []
+    for offset, body in rows:
+        out.append({"key": b"k", "value": None if body is None else body.encode(), "topic": "t", "partition": 0,
+                    "offset": offset, "timestamp": pd.Timestamp("2024-12-10 12:00:00", tz="UTC"),
+                    "timestampType": 0})
+    return pd.DataFrame(out)
+
+
+def _message(ts, country="UK", amount=10.0):
+    return ('{"InvoiceNo": "1", "StockCode": "A", "Description": "nan", "Quantity": 1, "InvoiceDate": "x", '
+            f'"UnitPrice": {amount}, "CustomerID": "7", "Country": "{country}", "TotalAmount": {amount}, '
+            f'"EventTime": "{ts}"}}')
+
+
+def test_bad_messages_decode_to_null_fields(spark):
+    pdf = _records([(0, _message("2024-12-10T10:00:00+01:00")), (1, '{"InvoiceNo": "2", "Quan'), (2, None),
+                    (3, '{"InvoiceNo": "3"}')])
+    recs = spark.createDataFrame(pdf, tables.schemas.STREAM_RECORDS)
+    rows = sorted(stream.decode_transactions(recs).collect(), key=lambda r: str(r.InvoiceNo))
+    assert len(rows) == 4
+    ok = [r for r in rows if r.InvoiceNo == "1"][0]
+    assert ok.EventTime == dt.datetime(2024, 12, 10, 9, 0) and ok.Description == "nan"
+    assert sum(1 for r in rows if r.InvoiceNo is None and r.EventTime is None) == 2
+    partial = [r for r in rows if r.InvoiceNo == "3"][0]
+    assert partial.Quantity is None and partial.EventTime is None
+
+
+def test_event_for_a_closed_window_is_dropped(spark, tmp_path):
+    source = str(tmp_path / "src")
+    os.makedirs(source)
+    first = _records([(i, _message(f"2024-12-10T12:{i:02d}:00Z")) for i in range(0, 40, 5)])
+    first.to_parquet(os.path.join(source, "stream_records_0.parquet"), index=False, coerce_timestamps="us")
+    records = stream.read_transaction_stream(spark, source, "files", max_per_trigger=1,
+                                             file_pattern="stream_records_*.parquet")
+    out = str(tmp_path / "out")
+    lines = metrics.stream_lines(stream.decode_transactions(records))
+    live.run_queries({"country_metrics": metrics.country_metrics(lines)}, out)
+    late = _records([(100, _message("2024-12-10T11:00:00Z", amount=99.0)),
+                     (101, _message("2024-12-10T12:39:00Z", amount=1.0))])
+    late.to_parquet(os.path.join(source, "stream_records_1.parquet"), index=False, coerce_timestamps="us")
+    records = stream.read_transaction_stream(spark, source, "files", max_per_trigger=1,
+                                             file_pattern="stream_records_*.parquet")
+    lines = metrics.stream_lines(stream.decode_transactions(records))
+    live.run_queries({"country_metrics": metrics.country_metrics(lines)}, out)
+    table = {r.WindowStart: r.CountryRevenue for r in live.read_table(spark, f"{out}/country_metrics",
+                                                                      "country_metrics").collect()}
+    assert dt.datetime(2024, 12, 10, 11, 0) not in table  # 11:00 is far behind the watermark: dropped
+    assert table[dt.datetime(2024, 12, 10, 12, 30)] == 21.0  # 12:30, 12:35 and the on-time 12:39 line

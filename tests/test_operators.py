@@ -276,3 +276,13 @@ def test_histogram_bins(spark):
     assert len(hist) == 30 and hist[30] == 1 and sum(hist.values()) == 5
     same = spark.createDataFrame([(2.0,), (2.0,)], "lift double")
     assert {r["bin"]: r["count"] for r in histogram(same, "lift", 30).collect()}[1] == 2
+
+
+def test_related_rules_match_whole_items(spark):
+    from tillwise.operators.rule_reports import related_rules
+    rules = spark.createDataFrame(
+        [("r1", ["2242"], ["9"], "2242", "9", 0.5, 2.0, 0.1), ("r2", ["22423"], ["9"], "22423", "9", 0.5, 3.0, 0.1)],
+        "rule_id string, antecedent array<string>, consequent array<string>, antecedent_str string, "
+        "consequent_str string, confidence double, lift double, support double")
+    assert [r.rule_id for r in related_rules(rules, "2242", "exact").collect()] == ["r1"]
+    assert sorted(r.rule_id for r in related_rules(rules, "2242", "substring").collect()) == ["r1", "r2"]
