@@ -201,3 +201,14 @@ def test_event_for_a_closed_window_is_dropped(spark, tmp_path):
                                                                       "country_metrics").collect()}
     assert dt.datetime(2024, 12, 10, 11, 0) not in table  # 11:00 is far behind the watermark: dropped
     assert table[dt.datetime(2024, 12, 10, 12, 30)] == 21.0  # 12:30, 12:35 and the on-time 12:39 line
+
+
+def test_approximate_customers_within_ten_percent(spark):
+    from tillwise.plans import catalog
+    d = sf_dir("0.01")
+    approx = catalog.live_revenue(spark, d).select("WindowStart", "Country", F.col("UniqueCustomers").alias("a"))
+    exact = catalog.revenue_metrics(spark, d).select("WindowStart", "Country", F.col("UniqueCustomers").alias("e"))
+    joined = approx.join(exact, ["WindowStart", "Country"], "full_outer")
+    allowed = F.greatest(F.floor(F.col("e") * 0.1), F.lit(1))
+    bad = joined.filter(F.col("a").isNull() | F.col("e").isNull() | (F.abs(F.col("a") - F.col("e")) > allowed))
+    assert bad.count() == 0

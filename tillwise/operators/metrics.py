@@ -36,8 +36,12 @@ def distinct_count(c: str) -> Column:
 
 
 def live_revenue(lines: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
-                 watermark: str = "10 minutes", exact: bool = False, rsd: float = 0.05) -> DataFrame:
-    """Revenue, lines and (approximate by default) distinct customers per country."""
+                 watermark: str = "10 minutes", exact: bool = False, rsd: float = 0.02) -> DataFrame:
+    """Revenue, lines and (approximate by default) distinct customers per country.
+
+    The HyperLogLog++ sketch uses a 2% relative standard deviation (4096 registers per
+    group), which keeps counts within 10% of exact ones even in the tails.
+    """
     customers = distinct_count("CustomerID") if exact else F.approx_count_distinct("CustomerID", rsd)
     return windowed(lines, ["Country"], length, slide, watermark, [
         F.sum("TotalAmount").alias("TotalRevenue"),
