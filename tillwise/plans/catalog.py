@@ -398,9 +398,8 @@ def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = _basket_vectors(spark, data_dir)
-    density = baskets.density_clusters(_baskets(spark, data_dir, 1), min_samples=5)
-    return clustering.compare_clusterings(vectors, density, k=5, seed=42)
+    vectors = clustering.top_item_features(_baskets(spark, data_dir, 1), dims=10)
+    return clustering.compare_clusterings(vectors, k=5, seed=42, min_samples=5)
 
 
 # ---------------------------------------------------------------- live feed
