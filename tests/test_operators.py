@@ -286,3 +286,13 @@ def test_related_rules_match_whole_items(spark):
         "consequent_str string, confidence double, lift double, support double")
     assert [r.rule_id for r in related_rules(rules, "2242", "exact").collect()] == ["r1"]
     assert sorted(r.rule_id for r in related_rules(rules, "2242", "substring").collect()) == ["r1", "r2"]
+
+
+def test_non_overlapping_windows_count_each_line_once(spark):
+    from tillwise.operators import metrics
+    from tillwise.operators.live_reports import revenue_kpis
+    t0 = dt.datetime(2024, 12, 10, 10, 1)
+    lines = _lines(spark, [("p", "P", "c", "UK", 1, 10.0, 10.0, t0), ("p", "P", "d", "UK", 1, 5.0, 5.0, t0)])
+    windows = metrics.live_revenue(lines, exact=True)
+    assert revenue_kpis(windows).first().total_revenue == 75.0  # each line sits in five sliding windows
+    assert revenue_kpis(windows, non_overlapping_only=True).first().total_revenue == 15.0

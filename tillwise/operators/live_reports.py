@@ -49,8 +49,14 @@ def recent_top_products(products: DataFrame, minutes: int = 10, as_of=None, limi
                                          "TotalQuantity", "TotalRevenue", "TransactionCount")
 
 
-def revenue_kpis(recent: DataFrame) -> DataFrame:
-    """Headline totals over revenue windows; summed_customers adds distinct counts as they are."""
+def revenue_kpis(recent: DataFrame, non_overlapping_only: bool = False) -> DataFrame:
+    """Headline totals over revenue windows; summed_customers adds distinct counts as they are.
+
+    With ``non_overlapping_only`` only windows starting on a multiple of their
+    length are added, so each line counts once.
+    """
+    if non_overlapping_only:
+        recent = non_overlapping(recent)
     agg = recent.agg(F.sum("TotalRevenue").alias("total_revenue"),
                      F.sum("TransactionCount").cast("long").alias("total_lines"),
                      F.sum("UniqueCustomers").cast("long").alias("summed_customers"))
@@ -70,8 +76,10 @@ def revenue_timeline(recent: DataFrame) -> DataFrame:
             .orderBy("WindowStart"))
 
 
-def country_totals(recent: DataFrame, top_n: int | None = None) -> DataFrame:
+def country_totals(recent: DataFrame, top_n: int | None = None, non_overlapping_only: bool = False) -> DataFrame:
     """Revenue, lines and summed customers per country, ranked by revenue."""
+    if non_overlapping_only:
+        recent = non_overlapping(recent)
     per = recent.groupBy("Country").agg(F.sum("TotalRevenue").alias("revenue"),
                                         F.sum("TransactionCount").cast("long").alias("lines"),
                                         F.sum("UniqueCustomers").cast("long").alias("summed_customers"))
