@@ -13,6 +13,8 @@ each term become ridge penalties, so a fit is one small least-squares solve and
 is exactly repeatable.  Yearly terms are fitted only when the history covers a
 whole year (with less, they are not identified and extrapolate wildly), and
 seasonal penalties have a small floor that grows with the history length.
+The fit is made robust by a few iteratively reweighted passes with Huber
+weights, so a handful of wholesale spikes cannot drag the trend.
 Interval bounds come from the residual spread, widened with the distance into
 the horizon.
 
@@ -62,6 +64,9 @@ _NOISE_VAR = 0.05
 _MIN_SEASON_PENALTY = 1e-3
 # Yearly terms are only identified once the history covers a whole year.
 _YEAR_COVERAGE = 365
+# Robust refits: Huber threshold (in residual RMS) and number of reweighting passes.
+_HUBER_K = 1.345
+_ROBUST_PASSES = 3
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -79,9 +84,20 @@ def _trend_basis(t: np.ndarray, spec: ModelSpec, n_hist: int) -> np.ndarray:
     return np.column_stack([np.ones_like(t), t, hinge])
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    a = x.T @ x + np.diag(penalty)
-    return np.linalg.solve(a, x.T @ y)
+def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, w: np.ndarray | None = None) -> np.ndarray:
+    """Weighted ridge solve of (X'WX + P) b = X'Wy."""
+    xw = x if w is None else x * w[:, None]
+    a = xw.T @ x + np.diag(penalty)
+    return np.linalg.solve(a, xw.T @ y)
+
+
+def _huber_weights(resid: np.ndarray, k: float = _HUBER_K) -> np.ndarray:
+    """Huber weights: 1 inside k residual RMS, k * RMS / |r| outside."""
+    rms = float(np.sqrt(np.mean(resid ** 2)))
+    if rms == 0.0:
+        return np.ones_like(resid)
+    limit = k * rms
+    return np.where(np.abs(resid) <= limit, 1.0, limit / np.maximum(np.abs(resid), 1e-12))
 
 
 def fit_forecast(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, is_hist: np.ndarray,
@@ -119,30 +135,30 @@ def fit_forecast(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, is_hist:
     extra_pen = np.r_[np.full(season_x.shape[1], season_pen),
                       np.full(hol_x.shape[1], _NOISE_VAR / spec.holiday_prior ** 2)]
 
-    if not spec.multiplicative:
-        x = np.column_stack([trend_x, extra_x])
-        beta = _ridge(x[hist], ys, np.r_[trend_pen, extra_pen])
-        bt, be = beta[:trend_x.shape[1]], beta[trend_x.shape[1]:]
-        trend = trend_x @ bt
-        weekly = season_x[:, :n_week] @ be[:n_week]
-        yearly = season_x[:, n_week:] @ be[n_week:season_x.shape[1]]
-        hol = hol_x @ be[season_x.shape[1]:] if hol_x.shape[1] else np.zeros(len(days))
-        fitted = trend + weekly + yearly + hol
-    else:
-        bt = _ridge(trend_x[hist], ys, trend_pen)
-        be = np.zeros(extra_x.shape[1])
-        for _ in range(4):
+    w = np.ones(n_hist)
+    for _ in range(_ROBUST_PASSES + 1):
+        if not spec.multiplicative:
+            x = np.column_stack([trend_x, extra_x])
+            beta = _ridge(x[hist], ys, np.r_[trend_pen, extra_pen], w)
+            bt, be = beta[:trend_x.shape[1]], beta[trend_x.shape[1]:]
+            trend = trend_x @ bt
+        else:
+            bt = _ridge(trend_x[hist], ys, trend_pen, w)
+            be = np.zeros(extra_x.shape[1])
+            for _ in range(4):
+                trend = trend_x @ bt
+                xs = extra_x * trend[:, None]
+                be = _ridge(xs[hist], ys - trend[hist], extra_pen, w)
+                factor = 1.0 + extra_x @ be
+                safe = np.where(np.abs(factor) < 1e-3, 1e-3, factor)
+                bt = _ridge(trend_x[hist] * safe[hist, None], ys, trend_pen, w)
             trend = trend_x @ bt
-            xs = extra_x * trend[:, None]
-            be = _ridge(xs[hist], ys - trend[hist], extra_pen)
-            factor = 1.0 + extra_x @ be
-            safe = np.where(np.abs(factor) < 1e-3, 1e-3, factor)
-            bt = _ridge(trend_x[hist] * safe[hist, None], ys, trend_pen)
-        trend = trend_x @ bt
         weekly = season_x[:, :n_week] @ be[:n_week]
         yearly = season_x[:, n_week:] @ be[n_week:season_x.shape[1]]
         hol = hol_x @ be[season_x.shape[1]:] if hol_x.shape[1] else np.zeros(len(days))
-        fitted = trend * (1.0 + weekly + yearly + hol)
+        seasonal = weekly + yearly + hol
+        fitted = trend * (1.0 + seasonal) if spec.multiplicative else trend + seasonal
+        w = _huber_weights(ys - fitted[hist])
 
     resid = ys - fitted[hist]
     sigma = float(np.sqrt(np.mean(resid ** 2))) if n_hist > 1 else 0.0
