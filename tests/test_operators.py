@@ -296,3 +296,14 @@ def test_non_overlapping_windows_count_each_line_once(spark):
     windows = metrics.live_revenue(lines, exact=True)
     assert revenue_kpis(windows).first().total_revenue == 75.0  # each line sits in five sliding windows
     assert revenue_kpis(windows, non_overlapping_only=True).first().total_revenue == 15.0
+
+
+def test_publish_keyed_writes_upserted_snapshots(spark, tmp_path):
+    from tillwise.plans.jobs import latest_snapshot, publish_keyed
+    table = str(tmp_path / "published")
+    schema = "rule_id string, lift double"
+    first = publish_keyed(spark, spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), table, ["rule_id"])
+    second = publish_keyed(spark, spark.createDataFrame([("b", 5.0), ("c", 3.0)], schema), table, ["rule_id"])
+    assert latest_snapshot(spark, table) == second != first
+    assert sorted(spark.read.parquet(first).collect()) == [("a", 1.0), ("b", 2.0)]
+    assert sorted(spark.read.parquet(second).collect()) == [("a", 1.0), ("b", 5.0), ("c", 3.0)]
