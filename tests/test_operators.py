@@ -307,3 +307,13 @@ def test_publish_keyed_writes_upserted_snapshots(spark, tmp_path):
     assert latest_snapshot(spark, table) == second != first
     assert sorted(spark.read.parquet(first).collect()) == [("a", 1.0), ("b", 2.0)]
     assert sorted(spark.read.parquet(second).collect()) == [("a", 1.0), ("b", 5.0), ("c", 3.0)]
+
+
+def test_type_check_lists_missing_and_mistyped_columns(spark):
+    df = spark.createDataFrame([("1", "A", 2)], "InvoiceNo string, StockCode string, Quantity bigint")
+    got = {r.column_name: (r.expected_type, r.actual_type) for r in quality.type_check(df).collect()}
+    assert got["Quantity"] == ("int", "bigint") and got["Country"] == ("string", None)
+    assert "InvoiceNo" not in got and "StockCode" not in got
+    report = {(r.check, r.column_name): r for r in quality.validate_transactions(df).collect()}
+    assert report[("type", "Quantity")].value == 1 and report[("type", "UnitPrice")].pct is None
+    assert all(r.passed is False for r in report.values())
