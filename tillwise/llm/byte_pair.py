@@ -21,7 +21,7 @@ from tillwise.llm.text_arrays import pieces
 
 #: How byte-level vocabularies cut text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 NEVER = np.iinfo(np.int64).max
 
 
