@@ -69,9 +69,9 @@ def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400,
                         least_shift: float = 5.0, penalty: float = 1e-4) -> QualityModel:
     """Fit on about ``sample`` random rows of ``text`` and ``grade`` (0, 1, ...; null rows are left out).
 
-    Only features that are in ``least_documents`` sampled texts and whose texts'
-    mean grade lies ``least_shift`` standard errors off the overall mean get a
-    weight; else the many neutral words of a long text would outweigh a few telling ones.
+    Only features that are in ``least_documents`` sampled texts get a weight, and
+    only if the share of those texts that reach some grade lies ``least_shift``
+    standard errors off the overall share; else the many neutral words of a long text would outweigh a few telling ones.
     Without rows, every text gets grade 0 and tail probability 0.5.
     """
     usable = rated.select("text", F.col("grade").cast("int")).where("text is not null and grade is not null")
@@ -99,10 +99,14 @@ def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400,
 
 def _telling(grades: np.ndarray, owner: np.ndarray, flat: np.ndarray, size: int, least_documents: int,
              least_shift: float) -> np.ndarray:
-    """Which features go along with higher or lower grades."""
+    """Which features go along with reaching a grade, or with missing it."""
     count = np.bincount(flat, minlength=size)
-    shift = np.bincount(flat, (grades - grades.mean())[owner], minlength=size)
-    return (count >= least_documents) & (np.abs(shift) >= least_shift * (grades.std() + 1e-9) * np.sqrt(count))
+    telling = np.zeros(size, bool)
+    for step in range(grades.max()):
+        above = (grades > step).astype(float)
+        shift = np.bincount(flat, (above - above.mean())[owner], minlength=size)
+        telling |= np.abs(shift) > least_shift * above.std() * np.sqrt(count)
+    return telling & (count >= least_documents)
 
 
 def _fit(grades: np.ndarray, owner: np.ndarray, flat: np.ndarray, size: int, turns: int,
