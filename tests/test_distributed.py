@@ -10,6 +10,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from tillwise.functions.ranking import with_ntile
 from tillwise.operators import forecast, metrics
 from tillwise.sources import stream, tables
 from tillwise.streaming import live
-from tillwise.streaming.sinks import read_latest, upsert_batches
 
 
 def _ntile(n: int, r: int, k: int) -> int:
@@ -66,14 +66,9 @@ def test_forecast_invariants_and_planted_cycle(spark):
     assert fc.sort_values("ds").yhat.iloc[-7:].mean() > 20  # trend carried into the horizon
 
 
-def _sorted_record_chunks(spark, parts=3):
-    """The sf0.001 records in event-time order, cut into contiguous chunks (no row is late)."""
-    recs = tables.stream_records(spark, sf_dir("0.001"))
-    dec = stream.decode_transactions(recs).select("EventTime")
-    keyed = recs.withColumn("_et", F.try_to_timestamp(F.get_json_object(F.col("value").cast("string"),
-                                                                        "$.EventTime")))
-    pdf = keyed.orderBy(F.col("_et").asc_nulls_first(), "partition", "offset").drop("_et").toPandas()
-    assert len(pdf) == dec.count()
+def _record_chunks(spark, parts):
+    """The sf0.001 records in broker order, cut into contiguous chunks; some events come hours late."""
+    pdf = tables.stream_records(spark, sf_dir("0.001")).orderBy("timestamp", "partition", "offset").toPandas()
     size = math.ceil(len(pdf) / parts)
     return [pdf.iloc[i * size:(i + 1) * size] for i in range(parts)]
 
@@ -99,34 +94,44 @@ def _same(a, b):
     pd.testing.assert_frame_equal(left, right, check_dtype=False, rtol=1e-9)
 
 
-def test_stream_restart_equals_one_batch_run(spark, tmp_path):
-    chunks = _sorted_record_chunks(spark)
+def test_live_tables_equal_a_batch_run_whatever_the_batches(spark, tmp_path):
+    source, out = str(tmp_path / "stream_records.parquet"), str(tmp_path / "out")
+    os.makedirs(source)
+    chunks = _record_chunks(spark, 8)
+    for part in (range(5), range(5, 8)):  # the second run resumes after a stop
+        for i in part:
+            _write_chunk(spark, chunks[i], source, i)
+        paths = live.run_all_metrics(stream.read_transaction_stream(spark, source, max_per_trigger=1), out)
+    for name in metrics.ALL_METRICS:
+        _same(live.read_table(spark, paths[name]), _batch_result(spark, name))
+
+
+def test_stream_reads_a_single_file_and_a_folder_of_files(spark, tmp_path):
+    chunks = _record_chunks(spark, 3)
+    folder, single = str(tmp_path / "many" / "stream_records.parquet"), str(tmp_path / "one")
+    for path in (folder, single):
+        os.makedirs(path)
+    for i, chunk in enumerate(chunks):
+        _write_chunk(spark, chunk, folder, i)
+    _write_chunk(spark, pd.concat(chunks), single, 0)
+    _write_chunk(spark, chunks[0], single, 1)  # a neighbour that is not part of the table
+    counts = [live.read_decoded(spark, live.decode_to_table(stream.read_transaction_stream(spark, path), str(tmp_path / out))).count()
+              for path, out in ((folder, "a"), (f"{single}/stream_records_0.parquet", "b"))]
+    assert counts == [sum(map(len, chunks))] * 2
+
+
+def test_failing_table_stops_the_live_job(spark, tmp_path):
     source = str(tmp_path / "source")
     os.makedirs(source)
-    out = str(tmp_path / "out")
-    _write_chunk(spark, chunks[0], source, 0)
-    _write_chunk(spark, chunks[1], source, 1)
-    first = stream.read_transaction_stream(spark, source, "files", max_per_trigger=1,
-                                           file_pattern="stream_records_*.parquet")
-    live.run_all_metrics(spark, first, out)
-    _write_chunk(spark, chunks[2], source, 2)
-    resumed = stream.read_transaction_stream(spark, source, "files", max_per_trigger=1,
-                                             file_pattern="stream_records_*.parquet")
-    paths = live.run_all_metrics(spark, resumed, out)
-    for name in ("revenue_metrics", "country_metrics", "hourly_trends"):
-        _same(live.read_table(spark, paths[name], name), _batch_result(spark, name))
-
-
-def test_replayed_batch_changes_nothing(spark, tmp_path):
-    path = str(tmp_path / "t")
-    write = upsert_batches(path)
-    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    b1 = spark.createDataFrame([("b", 5)], "k string, v int")
-    write(b0, 0)
-    write(b1, 1)
-    before = sorted(read_latest(spark, path, ["k"]).collect())
-    write(b1, 1)
-    assert sorted(read_latest(spark, path, ["k"]).collect()) == before == [("a", 1), ("b", 5)]
+    _write_chunk(spark, _record_chunks(spark, 20)[0], source, 0)
+
+    def broken(lines):
+        return metrics.hourly_trends(lines).withColumn("Hour", F.when(
+            F.col("HourlyTransactions") > 0, F.raise_error(F.lit("disk full")).cast("int")))
+
+    tables_kept = {"good": metrics.hourly_trends, "bad": broken}
+    with pytest.raises(Exception, match="disk full"):
+        live.keep_tables(stream.read_transaction_stream(spark, source), str(tmp_path / "out"), tables_kept, "1 second")
 
 
 @settings(max_examples=6, deadline=None)
@@ -180,27 +185,35 @@ def test_bad_messages_decode_to_null_fields(spark):
     assert partial.Quantity is None and partial.EventTime is None
 
 
-def test_event_for_a_closed_window_is_dropped(spark, tmp_path):
-    source = str(tmp_path / "src")
-    os.makedirs(source)
-    first = _records([(i, _message(f"2024-12-10T12:{i:02d}:00Z")) for i in range(0, 40, 5)])
-    first.to_parquet(os.path.join(source, "stream_records_0.parquet"), index=False, coerce_timestamps="us")
-    records = stream.read_transaction_stream(spark, source, "files", max_per_trigger=1,
-                                             file_pattern="stream_records_*.parquet")
-    out = str(tmp_path / "out")
-    lines = metrics.stream_lines(stream.decode_transactions(records))
-    live.run_queries({"country_metrics": metrics.country_metrics(lines)}, out)
-    late = _records([(100, _message("2024-12-10T11:00:00Z", amount=99.0)),
-                     (101, _message("2024-12-10T12:39:00Z", amount=1.0))])
-    late.to_parquet(os.path.join(source, "stream_records_1.parquet"), index=False, coerce_timestamps="us")
-    records = stream.read_transaction_stream(spark, source, "files", max_per_trigger=1,
-                                             file_pattern="stream_records_*.parquet")
-    lines = metrics.stream_lines(stream.decode_transactions(records))
-    live.run_queries({"country_metrics": metrics.country_metrics(lines)}, out)
-    table = {r.WindowStart: r.CountryRevenue for r in live.read_table(spark, f"{out}/country_metrics",
-                                                                      "country_metrics").collect()}
-    assert dt.datetime(2024, 12, 10, 11, 0) not in table  # 11:00 is far behind the watermark: dropped
-    assert table[dt.datetime(2024, 12, 10, 12, 30)] == 21.0  # 12:30, 12:35 and the on-time 12:39 line
+def _feed(source, number, rows):
+    os.makedirs(source, exist_ok=True)
+    _records(rows).astype({"partition": "int32", "timestampType": "int32"}).to_parquet(os.path.join(source, f"part_{number}.parquet"), index=False, coerce_timestamps="us")
+
+
+def test_late_line_counts_and_cleared_alert_disappears(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    _feed(source, 0, [(i, _message("2024-12-10T12:00:00Z", amount=price)) for i, price in enumerate((10.0, 10.0, 28.0))])
+    alerts = live.run_all_alerts(stream.read_transaction_stream(spark, source), out)
+
+    def price_alerts():
+        return [r for r in live.read_table(spark, alerts).collect() if r.AlertType == "PRICE_ANOMALY"]
+
+    assert [r.CurrentAvgPrice for r in price_alerts()] == [16.0]
+    # a day later another line of that time arrives, and 28 is no longer far from the mean
+    _feed(source, 1, [(9, _message("2024-12-11T15:00:00Z"))])
+    _feed(source, 2, [(10, _message("2024-12-10T12:02:00Z", amount=28.0))])
+    live.run_all_alerts(stream.read_transaction_stream(spark, source, max_per_trigger=1), out)
+    assert price_alerts() == []
+
+
+def test_repeated_messages_count_once(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    sale, other = _message("2024-12-10T12:00:00Z"), _message("2024-12-10T12:00:00Z", amount=5.0)
+    _feed(source, 0, [(0, sale), (0, sale), (1, other)])
+    _feed(source, 1, [(70, sale)])
+    path = live.run_single_sales(stream.read_transaction_stream(spark, source, max_per_trigger=1), out)
+    rows = live.read_table(spark, path).collect()
+    assert len(rows) == 5 and {(r.TransactionCount, r.TotalRevenue) for r in rows} == {(2, 15.0)}
 
 
 def test_approximate_customers_within_ten_percent(spark):

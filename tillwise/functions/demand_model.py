@@ -122,9 +122,8 @@ def fit_forecast(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, is_hist:
     t = (days - d0) / max(d1 - d0, 1.0)
 
     trend_x = _trend_basis(t, spec, n_hist)
-    yearly_order = spec.yearly_order if d1 - d0 + 1 >= _YEAR_COVERAGE else 0
     season_x = np.column_stack([_fourier(days, WEEK_DAYS, spec.weekly_order),
-                                _fourier(days, YEAR_DAYS, yearly_order)])
+                                _fourier(days, YEAR_DAYS, spec.yearly_order)])
     n_week = 2 * spec.weekly_order
     hol_x = holiday.astype(float)[:, None] if spec.use_holidays else np.zeros((len(days), 0))
     extra_x = np.column_stack([season_x, hol_x])
@@ -132,7 +131,9 @@ def fit_forecast(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, is_hist:
     n_hinge = trend_x.shape[1] - 2
     trend_pen = np.r_[1e-6, 1e-6, np.full(n_hinge, _NOISE_VAR / spec.changepoint_prior ** 2)]
     season_pen = max(_NOISE_VAR / spec.seasonality_prior ** 2, _MIN_SEASON_PENALTY * n_hist)
-    extra_pen = np.r_[np.full(season_x.shape[1], season_pen),
+    # the shorter the history, the less it says about a year
+    year_pen = season_pen * max(1.0, YEAR_DAYS / (d1 - d0 + 1)) ** 6
+    extra_pen = np.r_[np.full(n_week, season_pen), np.full(season_x.shape[1] - n_week, year_pen),
                       np.full(hol_x.shape[1], _NOISE_VAR / spec.holiday_prior ** 2)]
 
     w = np.ones(n_hist)

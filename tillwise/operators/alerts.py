@@ -87,11 +87,10 @@ def stock_out_risk(lines: DataFrame, stock: DataFrame, max_hours: float = 24.0,
                    length: str = "30 minutes", watermark: str = "30 minutes") -> DataFrame:
     """Products whose current sell rate would empty the counted stock within ``max_hours``.
 
-    The stock snapshot is the static side of a stream-static join; it has one
-    row per product code, so it is broadcast.
+    Products without a stock row are left out.
     """
     rate = _sell_rate(lines, length, watermark)
-    joined = rate.join(F.broadcast(stock.select("StockCode", "CurrentStock")), "StockCode")
+    joined = rate.join(stock.select("StockCode", "CurrentStock"), "StockCode")
     joined = joined.withColumn("HoursToStockOut", safe_ratio("CurrentStock", "HourlySellRate"))
     hit = joined.filter(F.col("HoursToStockOut") < max_hours)
     return hit.select("WindowStart", "StockCode", "Description", "SoldQuantity", "HourlySellRate",
@@ -171,6 +170,11 @@ def stacked_alerts(alerts: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def alerts_by_product(alerts: DataFrame) -> DataFrame:
+    """Alerts per type and product; alerts without a product share one row per type."""
+    return alerts.groupBy("AlertType", "StockCode").agg(F.count(F.lit(1)).alias("AlertCount"))
+
+
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Alerts per type and the products they affect (duplicates kept, sorted).
 

@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import checkpoint_root
 from tillwise.functions.columns import array_str
 from tillwise.functions.ranking import with_positions
 
@@ -119,7 +120,8 @@ def rules_by_lift(baskets: DataFrame, min_support: float = 0.02, min_lift: float
     Splits grow as ``2^k - 2`` per itemset of size k; ``max_len`` bounds k when
     low supports make very long itemsets frequent.
     """
-    sets = frequent_itemsets(baskets, min_support)
+    checkpoint_root(baskets.sparkSession)
+    sets = frequent_itemsets(baskets, min_support).checkpoint()  # read three times, mined once
     n = _basket_count(baskets)
     lookup = sets.select(F.col("items").alias("_side"), F.col("freq").alias("_f"))
     splits = _splits(sets, max_len)
@@ -148,9 +150,9 @@ def frequent_pairs(baskets: DataFrame, min_support: float = 0.02) -> DataFrame:
     items = baskets.select("InvoiceNo", F.explode("items").alias("item"))
     item_freq = items.groupBy("item").agg(F.count(F.lit(1)).alias("_f"))
     frequent = (item_freq.crossJoin(F.broadcast(n))
-                .filter(F.col("_f") / F.col("_N") >= min_support).select("item"))
-    kept = items.join(frequent, "item", "left_semi")
-    cut = kept.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("item")).alias("items"))
+                .filter(F.col("_f") / F.col("_N") >= min_support).agg(F.collect_list("item").alias("_frequent")))
+    cut = (baskets.crossJoin(F.broadcast(frequent))  # one row
+           .select(F.array_sort(F.array_intersect("items", "_frequent")).alias("items")))
     pairs = cut.select(F.explode(F.expr(
         "flatten(transform(items, (a, i) -> transform(slice(items, i + 2, size(items)), b -> struct(a, b))))"
     )).alias("p")).select(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))

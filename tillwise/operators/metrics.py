@@ -1,11 +1,8 @@
-"""Event-time window metrics over transaction lines, for batch or streaming input.
+"""Event-time window metrics over transaction lines.
 
-Every operator applies its watermark and groups by ``window(EventTime, ...)``,
-so the same function serves a bounded table and a live stream (on a table the
-watermark changes nothing).  Windows are half-open and aligned to multiples of
+Windows are half-open and aligned to multiples of
 the slide from the epoch; a line lands in every window that contains it.
-Counts are of lines, not invoices.  Exact distinct counts use
-``size(collect_set(...))``, which streaming aggregation supports.
+Counts are of lines, not invoices.
 """
 
 from __future__ import annotations
@@ -32,7 +29,7 @@ def windowed(lines: DataFrame, keys: list[str], length: str, slide: str | None,
 
 
 def distinct_count(c: str) -> Column:
-    return F.size(F.collect_set(c)).cast("long")
+    return F.count_distinct(c)
 
 
 def live_revenue(lines: DataFrame, length: str = "5 minutes", slide: str = "1 minute",

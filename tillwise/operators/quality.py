@@ -21,7 +21,8 @@ RAW_RANGES = {"Quantity": (0, 10000), "UnitPrice": (0, 10000)}
 def data_profile(clean: DataFrame) -> DataFrame:
     """Size, distinct keys (null counts as one more value), date range and money totals."""
     def distinct_with_null(c):
-        return (F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("long")
+        has_null = F.coalesce(F.max(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0))
+        return (F.count_distinct(c) + has_null).cast("long")
     return clean.agg(
         F.count(F.lit(1)).alias("total_records"),
         distinct_with_null("CustomerID").alias("unique_customers"),

@@ -13,6 +13,38 @@ def growth_rate(current: Column, previous: Column) -> Column:
             .otherwise((current - previous) / previous * 100.0))
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months.
+
+    ``month_number`` counts calendar months after the first purchase.
+    """
+    month = F.year("InvoiceDate") * 12 + F.month("InvoiceDate")
+    active = clean.where(F.col("InvoiceDate").isNotNull()).select("CustomerID", month.alias("month")).distinct()
+    first = active.groupBy("CustomerID").agg(F.min("month").alias("first"))
+    counts = (active.join(first, "CustomerID")
+              .groupBy("first", (F.col("month") - F.col("first")).cast("int").alias("month_number"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    sizes = counts.where("month_number = 0").select("first", F.col("customers").alias("cohort_size"))
+    start = F.make_date(F.floor((F.col("first") - 1) / 12).cast("int"), (F.col("first") - 1) % 12 + 1, F.lit(1))
+    return counts.join(sizes, "first").select(
+        F.date_format(start, "yyyy-MM").alias("cohort"), "month_number", "customers", "cohort_size",
+        (100 * F.col("customers") / F.col("cohort_size")).alias("retention_pct"))
+
+
+def unified_daily_sales(clean: DataFrame, live: DataFrame) -> DataFrame:
+    """Daily sales per country: clean lines up to their last day, live lines after it."""
+    def daily(lines: DataFrame, time: str, source: str) -> DataFrame:
+        return (lines.where(F.col(time).isNotNull()).groupBy(F.to_date(time).alias("Date"), "Country")
+                .agg(F.sum("TotalAmount").alias("Revenue"), F.sum("Quantity").alias("Quantity"),
+                     F.count(F.lit(1)).alias("Lines")).withColumn("source", F.lit(source)))
+
+    batch = daily(clean, "InvoiceDate", "batch")
+    cutover = batch.agg(F.max("Date").alias("cutover"))  # one row
+    later = (daily(live, "EventTime", "live").crossJoin(F.broadcast(cutover))
+             .where(F.col("cutover").isNull() | (F.col("Date") > F.col("cutover"))).drop("cutover"))
+    return batch.unionByName(later)
+
+
 def monthly_revenue_growth(clean: DataFrame) -> DataFrame:
     """Revenue per UTC month and its growth over the previous month with sales.
 

@@ -32,6 +32,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.invoice_lines(spark, data_dir)
 
 
+def _export_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with the columns and types that its files have."""
+    use_utc(spark)
+    return tables.read_named(spark, data_dir, "invoice_lines")
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(_raw(spark, data_dir))
 
@@ -67,7 +73,7 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.type_check(_raw(spark, data_dir))
+    return quality.type_check(_export_as_stored(spark, data_dir))
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_transactions(_raw(spark, data_dir))
+    return quality.validate_transactions(_export_as_stored(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +98,16 @@ def country_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.country_month_revenue(_clean(spark, data_dir), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cohort_retention(_clean(spark, data_dir))
+
+
+def unified_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = tables.stream_records(spark, data_dir)
+    sales = stream.decode_transactions(records.dropDuplicates(["key", "value"]))
+    return trends.unified_daily_sales(_clean(spark, data_dir), metrics.stream_lines(sales))
+
+
 # ---------------------------------------------------------------- customers
 
 def compute_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +203,10 @@ def rule_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.rule_graph(related_rules(spark, data_dir), 20, 30)
 
 
+def rule_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.rule_graph_nodes(rule_graph(spark, data_dir))
+
+
 def strongest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.strongest_rules(_rules(spark, data_dir), 10, 25)
 
@@ -219,9 +239,8 @@ def update_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _rules(spark, data_dir)
-    doomed = rules.filter(rule_reports.involves_codes()).select("rule_id")
-    return _write_and_read(spark, results.delete_rows(rules, doomed, ["rule_id"]), "association_rules_pruned")
+    kept = _rules(spark, data_dir).filter(~rule_reports.involves_codes())
+    return _write_and_read(spark, kept, "association_rules_pruned")
 
 
 def publish_rules_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +305,10 @@ def _forecast_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.forecast_demand(_forecast_fits(spark, data_dir))
+    """Forecasts of the fitted products; the failed ones are listed in the run's forecast_failures table."""
+    fitted = jobs.fit_demand(spark, fill_series_gaps(spark, data_dir), tables.holiday_dates(spark, data_dir),
+                             new_work_dir(spark, "forecast_demand"))
+    return forecast.forecast_demand(fitted.read(spark, "forecast_fits"))
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +349,16 @@ def safety_stock_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_reports.box_stats(safety_stock(spark, data_dir), "safety_stock", 1.5)
 
 
+def safety_stock_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_reports.histogram(safety_stock(spark, data_dir), "safety_stock", 30)
+
+
+def replenishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "replenishment_job")
+    stock = tables.stock_levels(spark, data_dir)
+    return jobs.replenishment_job(spark, _raw(spark, data_dir), stock, out).read(spark, "reorder_plan")
+
+
 def safety_stock_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_reports.safety_stock_kpis(safety_stock(spark, data_dir), "")
 
@@ -388,28 +420,21 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.segmentation_job(spark, _clean(spark, data_dir), out).read(spark, "customer_segments")
 
 
-def _basket_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.top_item_features(_baskets(spark, data_dir, 1), dims=20)
-
-
 def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.gaussian_mixture_clusters(_basket_vectors(spark, data_dir), k=5, seed=42) \
+    return clustering.gaussian_mixture_clusters(
+        clustering.basket_vectors(_baskets(spark, data_dir, 1)), k=5, seed=42) \
         .select("InvoiceNo", "Cluster", "probability")
 
 
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = clustering.top_item_features(_baskets(spark, data_dir, 1), dims=10)
-    return clustering.compare_clusterings(vectors, k=5, seed=42, min_samples=5)
+    return clustering.compare_clusterings(_baskets(spark, data_dir, 1), k=5, seed=42, min_samples=5)
 
 
 # ---------------------------------------------------------------- live feed
 
-STREAM_FILE_PATTERN = "stream_records*.parquet"
-
-
 def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return stream.read_transaction_stream(spark, data_dir, "files", file_pattern=STREAM_FILE_PATTERN)
+    return stream.read_transaction_stream(spark, tables.table_path(data_dir, "stream_records"))
 
 
 def _stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +446,7 @@ def _stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "decode")
     path = live.decode_to_table(_records_stream(spark, data_dir), out)
-    return live.read_table(spark, path, "decoded_transactions")
+    return live.read_decoded(spark, path)
 
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,8 +490,8 @@ def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "live_metrics")
-    paths = live.run_all_metrics(spark, _records_stream(spark, data_dir), out)
-    counts = [live.read_table(spark, p, name).agg(F.lit(name).alias("metric"),
+    paths = live.run_all_metrics(_records_stream(spark, data_dir), out)
+    counts = [live.read_table(spark, p).agg(F.lit(name).alias("metric"),
                                                   F.count(F.lit(1)).alias("row_count"))
               for name, p in paths.items()]
     result = counts[0]
@@ -477,8 +502,13 @@ def all_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "live_job")
-    paths = live.run_live_job(spark, _records_stream(spark, data_dir), out, threshold=2.5)
-    return live.read_table(spark, paths["live_revenue"], "live_revenue")
+    paths = live.run_live_job(_records_stream(spark, data_dir), out, threshold=2.5)
+    return live.read_table(spark, paths["live_revenue"])
+
+
+def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "single_sales")
+    return live.read_table(spark, live.run_single_sales(_records_stream(spark, data_dir), out))
 
 
 def live_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,8 +542,12 @@ def _alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "alerts")
-    path = live.run_all_alerts(spark, _records_stream(spark, data_dir), out)
-    return live.read_table(spark, path, "alerts")
+    path = live.run_all_alerts(_records_stream(spark, data_dir), out)
+    return live.read_table(spark, path)
+
+
+def alerts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alerts_by_product(_alerts_table(spark, data_dir))
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:

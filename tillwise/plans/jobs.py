@@ -6,6 +6,7 @@ Output locations are arguments; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tillwise.operators import series as S
 from tillwise.sources.results import conform_result, upsert_rows
 from tillwise.sources.tables import save_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class JobResult:
@@ -105,6 +108,18 @@ def forecast_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0) & F.col("InvoiceDate").isNotNull())
 
 
+def fit_demand(spark: SparkSession, filled: DataFrame, holidays: DataFrame | None, out_dir: str,
+               periods: int = 30) -> JobResult:
+    """Gap-free series -> forecast_fits, and forecast_failures with the products that could not be fitted."""
+    result = JobResult()
+    result.tables["forecast_fits"] = save_table(forecast.forecast_fits(filled, holidays, periods),
+                                                f"{out_dir}/forecast_fits")
+    result.tables["forecast_failures"] = save_table(forecast.fit_status(result.read(spark, "forecast_fits")),
+                                                    f"{out_dir}/forecast_failures")
+    result.reports["forecast_failures"] = result.read(spark, "forecast_failures")
+    return result
+
+
 def forecast_job(spark: SparkSession, lines: DataFrame, holidays: DataFrame, out_dir: str,
                  top_n: int = 50, periods: int = 30, service_level: float = 0.95,
                  max_idle_days: int = 30, min_days: int = 10) -> JobResult:
@@ -116,9 +131,7 @@ def forecast_job(spark: SparkSession, lines: DataFrame, holidays: DataFrame, out
     daily = S.daily_sales(forecast_lines(lines))
     filled = S.fill_series_gaps(S.active_product_series(S.top_product_series(daily, top_n), max_idle_days),
                                 min_days)
-    result = JobResult()
-    result.tables["forecast_fits"] = save_table(forecast.forecast_fits(filled, holidays, periods),
-                                                f"{out_dir}/forecast_fits")
+    result = fit_demand(spark, filled, holidays, out_dir, periods)
     fits = result.read(spark, "forecast_fits")
     horizon = forecast.forecast_demand(fits)
     published = conform_result(horizon, schemas.FORECASTS,
@@ -127,11 +140,23 @@ def forecast_job(spark: SparkSession, lines: DataFrame, holidays: DataFrame, out
     result.tables["demand_forecasts"] = save_table(published, f"{out_dir}/demand_forecasts")
     result.tables["safety_stock"] = save_table(
         conform_result(S.safety_stock(horizon, service_level), schemas.SAFETY_STOCK), f"{out_dir}/safety_stock")
-    result.tables["forecast_failures"] = save_table(forecast.fit_status(fits), f"{out_dir}/forecast_failures")
-    result.reports["forecast_failures"] = result.read(spark, "forecast_failures")
     return result
 
 
+def replenishment_job(spark: SparkSession, lines: DataFrame, stock: DataFrame, out_dir: str,
+                      max_idle_days: int = 30, min_days: int = 10, periods: int = 30,
+                      service_level: float = 0.95) -> JobResult:
+    """Lines and counted stock -> reorder_plan: which products to reorder, and how many units they are short."""
+    series = S.active_product_series(S.daily_sales(forecast_lines(lines)), max_idle_days)
+    forecasts = S.weekday_forecast(S.fill_series_gaps(series, min_days), periods)
+    points = S.safety_stock(forecasts, service_level).select("StockCode", "reorder_point")
+    plan = points.join(stock.select("StockCode", "CurrentStock"), "StockCode", "left")
+    plan = plan.select("StockCode", "reorder_point", "CurrentStock",
+                       (F.col("reorder_point") - F.col("CurrentStock")).alias("shortfall"),
+                       (F.col("CurrentStock") <= F.col("reorder_point")).alias("reorder"))
+    return JobResult({"reorder_plan": save_table(plan, f"{out_dir}/reorder_plan")})
+
+
 def segmentation_job(spark: SparkSession, clean: DataFrame, out_dir: str, k: int = 5, seed: int = 42,
                      max_iter: int = 20) -> JobResult:
     """Clean lines -> customer_segments: RFM scores and segment, k-means cluster and its label.
@@ -172,6 +197,7 @@ def batch_all_jobs(spark: SparkSession, raw: DataFrame, holidays: DataFrame, out
                 done[n] = res.tables[n]
                 rows.append((job, n, "ok"))
         except Exception:
+            log.exception("job %s failed", job)
             for n in names:
                 rows.append((job, n, "failed"))
             return None

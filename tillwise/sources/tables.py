@@ -65,27 +65,17 @@ def _utc_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def read_named(spark: SparkSession, data_dir: str, name: str,
+               schema: T.StructType | None = None, partitions: int | None = None) -> DataFrame:
+    """Read the Parquet table ``<data_dir>/<name>.parquet``.
 
-    A large table arrives in many files and row groups and is left alone (no
-    shuffle); a table stored as one unsplittable row group would otherwise be
-    parsed by a single task.  The check only plans the scan, it runs no job.
+    ``partitions`` spreads a table that is stored as one row group over more tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_named(spark: SparkSession, data_dir: str, name: str,
-               schema: T.StructType | None = None, balance: bool = True) -> DataFrame:
-    """Read the Parquet table ``<data_dir>/<name>.parquet``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = _utc_timestamps(reader.parquet(table_path(data_dir, name)))
-    return balanced(df) if balance else df
+    return df.repartition(partitions) if partitions else df
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +90,8 @@ def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest stock count per product (one row per code; bounded by the product range)."""
-    return read_named(spark, data_dir, "stock_levels", schemas.STOCK_LEVELS, balance=False)
+    return read_named(spark, data_dir, "stock_levels", schemas.STOCK_LEVELS)
 
 
 def holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, "holiday_dates", schemas.HOLIDAY_DATES, balance=False)
+    return read_named(spark, data_dir, "holiday_dates", schemas.HOLIDAY_DATES)

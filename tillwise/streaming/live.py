@@ -1,117 +1,141 @@
-"""Live fan-out: one decoded transaction stream feeding several keyed tables.
-
-Each output is its own streaming query with its own checkpoint folder and an
-idempotent per-batch sink, so a restart resumes from the last committed batch
-and a replayed batch leaves the tables unchanged.  ``trigger='availableNow'``
-processes what is available and stops (bounded runs, backfills, tests);
-``trigger='<n> seconds'`` keeps the queries running.
+"""Live tables: one decoded transaction stream feeding several windowed tables.
+
+One streaming query reads the feed.  Each micro-batch is decoded once and its
+lines are stored by event hour.  Every hour that gets new lines, however late, is
+then computed anew from all stored lines, and its windows replace the earlier
+ones.  So the tables equal a batch run over the same records, whatever the
+micro-batches were, and an alert that no longer holds disappears.
+
+A batch writes only folders of its own number, so a replayed batch changes
+nothing.  If any table can't be written the query fails and the call raises.
+``trigger='availableNow'`` processes what is available and stops;
+``trigger='<n> seconds'`` keeps the query running.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.operators import alerts as A
 from tillwise.operators import metrics as M
-from tillwise.sources.stream import decode_transactions
-from tillwise.streaming.sinks import read_appended, read_latest, seed_table, upsert_batches
+from tillwise.sources.stream import decode_transactions, message_id
+
+Table = Callable[[DataFrame], DataFrame]
+
+HOUR = "yyyyMMddHH"
+LINES, HOURS = "_lines", "_hours"
+
 
-ALERT_TABLE_KEYS = {
-    "inventory_alerts": ["AlertType", "WindowStart", "StockCode", "Description"],
-    "alerts": A.ALERT_KEY,
-}
+def _start(records: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, trigger: str):
+    """Run ``store`` on each micro-batch; returns when the query ends and raises if it fails."""
+    timing = {"availableNow": True} if trigger == "availableNow" else {"processingTime": trigger}
+    query = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(**timing).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def _start(df: DataFrame, name: str, out_dir: str, mode: str, trigger: str):
-    seed_table(df.sparkSession, f"{out_dir}/{name}", df.schema)
-    writer = (df.writeStream.outputMode(mode)
-              .foreachBatch(upsert_batches(f"{out_dir}/{name}"))
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-    if trigger == "availableNow":
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+def decode_to_table(records: DataFrame, out_dir: str, trigger: str = "availableNow") -> str:
+    """Append decoded stream rows to ``<out_dir>/decoded_transactions`` with a checkpoint."""
+    path = f"{out_dir}/decoded_transactions"
+    decoded = decode_transactions(records)
+    records.sparkSession.createDataFrame([], decoded.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    _start(decoded, lambda batch, number: batch.write.mode("overwrite").parquet(f"{path}/batch_id={number}"),
+           f"{out_dir}/_checkpoints/decoded_transactions", trigger)
+    return path
+
 
+def _hours_around(hours: set[str], before: int, after: int) -> list[str]:
+    """The given hours and their neighbours."""
+    times = [dt.datetime.strptime(h, "%Y%m%d%H") for h in hours]
+    return sorted({(t + dt.timedelta(hours=n)).strftime("%Y%m%d%H") for t in times for n in range(-before, after + 1)})
 
-def run_queries(outputs: Mapping[str, DataFrame], out_dir: str, mode: str = "update",
-                trigger: str = "availableNow", wait: bool = True) -> dict:
-    """Start one query per output table; with ``wait`` block until all finish.
 
-    A query that fails (for example on a write error) raises here, after the
-    others are stopped.
+def keep_tables(records: DataFrame, out_dir: str, tables: Mapping[str, Table],
+                trigger: str = "availableNow") -> dict[str, str]:
+    """Keep windowed tables up to date; returns their folders by name.
+
+    Each table is a function from lines (with ``message_id``) to rows with a
+    ``WindowStart``; windows may be up to an hour long.
+    """
+    spark = records.sparkSession
+
+    def lines_of(batch: DataFrame) -> DataFrame:
+        lines = M.stream_lines(decode_transactions(batch, [message_id()]))
+        return lines.withColumn("event_hour", F.date_format("EventTime", HOUR))
+
+    schema = lines_of(records).schema.add("batch_id", T.LongType())
+    for name, table in tables.items():
+        empty = table(spark.createDataFrame([], schema).drop("event_hour", "batch_id"))
+        empty.withColumn("start_hour", F.lit("")).write.mode("ignore").parquet(f"{out_dir}/{name}/batch_id=-1")
+    hours_schema = "start_hour string"
+    spark.createDataFrame([], hours_schema).write.mode("ignore").parquet(f"{out_dir}/{HOURS}/batch_id=-1")
+
+    def store(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        folder = f"{out_dir}/{LINES}/batch_id={number}"
+        lines_of(batch).write.mode("overwrite").partitionBy("event_hour").parquet(folder)
+        stored = session.read.schema(schema).parquet(f"{out_dir}/{LINES}").where(F.col("batch_id") <= number)
+        new = {r.event_hour for r in stored.where(F.col("batch_id") == number).select("event_hour").distinct().collect()}
+        starts = _hours_around(new, 1, 0)  # windows that can hold a new line start in these hours
+        lines = stored.where(F.col("event_hour").isin(_hours_around(new, 1, 1))).drop("event_hour", "batch_id")
+        for name, table in tables.items():
+            rows = table(lines).withColumn("start_hour", F.date_format("WindowStart", HOUR))
+            (rows.where(F.col("start_hour").isin(starts)).write.mode("overwrite")
+             .parquet(f"{out_dir}/{name}/batch_id={number}"))
+        (session.createDataFrame([(h,) for h in starts], hours_schema).coalesce(1)
+         .write.mode("overwrite").parquet(f"{out_dir}/{HOURS}/batch_id={number}"))
+
+    _start(records, store, f"{out_dir}/_checkpoints/tables", trigger)
+    return {name: f"{out_dir}/{name}" for name in tables}
+
+
+def run_live_job(records: DataFrame, out_dir: str, threshold: float = 2.5, trigger: str = "availableNow",
+                 alert_time=None) -> dict[str, str]:
+    """Keep live revenue, live products and inventory alerts."""
+    return keep_tables(records, out_dir, {
+        "live_revenue": M.live_revenue,
+        "live_products": M.live_products,
+        "inventory_alerts": lambda lines: A.live_inventory_alerts(lines, threshold, alert_time),
+    }, trigger)
+
+
+def run_all_metrics(records: DataFrame, out_dir: str, trigger: str = "availableNow") -> dict[str, str]:
+    """Keep the five metric tables."""
+    return keep_tables(records, out_dir, M.ALL_METRICS, trigger)
+
+
+def run_all_alerts(records: DataFrame, out_dir: str, thresholds=None, trigger: str = "availableNow",
+                   alert_time=None) -> str:
+    """Keep one table with the alerts of the four checks."""
+    checks = {"alerts": lambda lines: A.stacked_alerts(A.all_alerts(lines, thresholds, alert_time))}
+    return keep_tables(records, out_dir, checks, trigger)["alerts"]
+
+
+def run_single_sales(records: DataFrame, out_dir: str, trigger: str = "availableNow") -> str:
+    """Keep country revenue with each sale counted once, however often its message was sent.
+
+    Copies of a message have the same event time, so they meet in one stored hour.
     """
-    queries = {name: _start(df, name, out_dir, mode, trigger) for name, df in outputs.items()}
-    if wait:
-        try:
-            for q in queries.values():
-                q.awaitTermination()
-        finally:
-            for q in queries.values():
-                if q.isActive:
-                    q.stop()
-        for name, q in queries.items():
-            if q.exception() is not None:
-                raise RuntimeError(f"streaming query {name} failed: {q.exception()}")
-    return queries
+    once = {"revenue_once": lambda lines: M.revenue_metrics(lines.dropDuplicates(["message_id"]))}
+    return keep_tables(records, out_dir, once, trigger)["revenue_once"]
 
 
-def decode_to_table(records: DataFrame, out_dir: str, trigger: str = "availableNow") -> str:
-    """Append decoded stream rows to ``<out_dir>/decoded_transactions`` with a checkpoint."""
-    run_queries({"decoded_transactions": decode_transactions(records)}, out_dir, "append", trigger)
-    return f"{out_dir}/decoded_transactions"
-
-
-def live_job_outputs(records: DataFrame, threshold: float = 2.5, alert_time=None) -> dict[str, DataFrame]:
-    """Live revenue, live products and inventory alerts from one decoded stream."""
-    lines = M.stream_lines(decode_transactions(records))
-    return {
-        "live_revenue": M.live_revenue(lines),
-        "live_products": M.live_products(lines),
-        "inventory_alerts": A.live_inventory_alerts(lines, threshold, alert_time),
-    }
-
-
-def table_keys(name: str) -> list[str]:
-    return M.METRIC_KEYS.get(name) or ALERT_TABLE_KEYS[name]
-
-
-def run_live_job(spark: SparkSession, records: DataFrame, out_dir: str, threshold: float = 2.5,
-                 trigger: str = "availableNow", alert_time=None) -> dict[str, str]:
-    """Start the live fan-out; returns the table folders by name."""
-    outputs = live_job_outputs(records, threshold, alert_time)
-    run_queries(outputs, out_dir, "update", trigger)
-    return {name: f"{out_dir}/{name}" for name in outputs}
-
-
-def run_all_metrics(spark: SparkSession, records: DataFrame, out_dir: str,
-                    trigger: str = "availableNow") -> dict[str, str]:
-    """Maintain the five metric tables from one stream, each with its own checkpoint."""
-    outputs = M.all_metrics(M.stream_lines(decode_transactions(records)))
-    run_queries(outputs, out_dir, "update", trigger)
-    return {name: f"{out_dir}/{name}" for name in outputs}
-
-
-def run_all_alerts(spark: SparkSession, records: DataFrame, out_dir: str, thresholds=None,
-                   trigger: str = "availableNow", alert_time=None) -> str:
-    """The four alert checks upserted into one alerts table (one checkpoint per check)."""
-    lines = M.stream_lines(decode_transactions(records))
-    checks = A.all_alerts(lines, thresholds, alert_time)
-    outputs = {f"alerts/check={name}": A.to_alert_table(df) for name, df in checks.items()}
-    run_queries(outputs, out_dir, "update", trigger)
-    return f"{out_dir}/alerts"
-
-
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The current content of a live table written by these jobs."""
-    if name == "decoded_transactions":
-        return read_appended(spark, path)
-    if name == "alerts":
-        raw = spark.read.parquet(path).drop("check")
-        values = [c for c in raw.columns if c != "batch_id"]
-        keyed = raw.groupBy(*A.ALERT_KEY).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
-        return keyed.select("_r.*")
-    return read_latest(spark, path, table_keys(name))
+def read_decoded(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the decoded-transactions table."""
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a live table: for each hour, the rows of the last batch that computed it."""
+    folder = path.rstrip("/").rpartition("/")[0]
+    newest = (spark.read.parquet(f"{folder}/{HOURS}").groupBy("start_hour")
+              .agg(F.max("batch_id").alias("batch_id")))
+    return (spark.read.parquet(path).join(newest, ["start_hour", "batch_id"], "left_semi")
+            .drop("start_hour", "batch_id"))
