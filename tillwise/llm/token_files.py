@@ -15,7 +15,13 @@ know of each other.  Readers map the files into memory.
 
 from __future__ import annotations
 
+import json
+import operator
+import os
+import string
+import unicodedata
 import uuid
+from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
 
@@ -29,7 +35,7 @@ from tokenizers import Tokenizer
 
 from tillwise.llm.text_arrays import pieces
 
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 READ_TOKENS = 1 << 20
 #: Control characters at which Python splits words but tokenizers see a symbol.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -40,28 +46,48 @@ SHARD_SCHEMA = "shard int, name string, width int, documents long, tokens long"
 class WordEncoder:
     """Token ids by the tokenizers library, asking it once for each distinct word.
 
-    Valid for tokenizers that drop white space and never join words across it.
+    Valid for tokenizers that drop white space, lower the case and cut words
+    between letters and other characters.  Most words are letters with some
+    punctuation behind; their letters skip the library's slow splitting step.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.known: dict[str, np.ndarray] = {}
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.whole.no_padding()
+        self.whole.no_truncation()
+        spec = json.loads(tokenizer)
+        steps = spec["pre_tokenizer"]["pretokenizers"]
+        spec["pre_tokenizer"]["pretokenizers"] = [step for step in steps if step["type"] != "Split"]
+        self.letters = Tokenizer.from_str(json.dumps(spec | {"padding": None, "truncation": None}))
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], dtype: np.dtype, end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` appended."""
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         words = [text.split() if not any(c in text for c in NOT_SPACE) else [text] for text in texts]
-        fresh = list({w for found in words for w in found if w not in self.known})
-        for start in range(0, len(fresh), 1000):
-            part = fresh[start:start + 1000]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype).tobytes()) for w, c in zip(part, coded))
+        self._learn(list(set().union(*words) - self.known.keys()), dtype)
         end = np.array([end_id], dtype).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, found), end]), dtype) for found in words]
 
+    def _learn(self, fresh: list[str], dtype: np.dtype) -> None:
+        letters = [word.rstrip(string.punctuation) for word in fresh]
+        for i, part in enumerate(letters):
+            if not (part if part.isascii() else unicodedata.normalize("NFC", part).lower()).isalpha():
+                letters[i] = ""
+        rest = [word[len(part):] for word, part in zip(fresh, letters)]
+        heads, tails = self._ask(self.letters, set(letters), dtype), self._ask(self.whole, set(rest), dtype)
+        self.known.update(zip(fresh, map(operator.add, map(heads.__getitem__, letters), map(tails.__getitem__, rest))))
+
+    @staticmethod
+    def _ask(tokenizer: Tokenizer, distinct: set[str], dtype: np.dtype) -> dict[str, bytes]:
+        """The ids of each text, as bytes."""
+        parts, ids = list(distinct), []
+        for start in range(0, len(parts), 1000):
+            coded = tokenizer.encode_batch_fast(parts[start:start + 1000], add_special_tokens=False)
+            ids += [array(dtype.char, c.ids).tobytes() for c in coded]
+        return dict(zip(parts, ids))
+
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder; local files are mapped into memory."""
@@ -85,8 +111,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         encoder = WordEncoder(tokenizer.value)
-        size = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
+        size = max(encoder.whole.get_vocab_size(), end_id + 1)
         dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         store, path = _store(folder)
         shard = TaskContext.get().partitionId()
@@ -125,12 +152,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            def array(kind: str, dtype: str) -> np.ndarray:
+            def values(kind: str, dtype: str) -> np.ndarray:
                 with store.open_input_file(f"{path}/{shard['name']}.{kind}") as file:
                     return np.frombuffer(file.read_buffer(), dtype)
 
-            ids, documents = array("tokens", f"<u{shard['width']}"), array("documents", "<i8")
-            offsets = array("offsets", "<u8").astype(np.int64)
+            ids, documents = values("tokens", f"<u{shard['width']}"), values("documents", "<i8")
+            offsets = values("offsets", "<u8").astype(np.int64)
             cuts = np.flatnonzero(np.diff(offsets[:-1] // READ_TOKENS)) + 1
             for first, last in zip([0, *cuts], [*cuts, len(documents)]):
                 low, high = offsets[first], offsets[last]
