@@ -160,9 +160,10 @@ def main_text(pages: DataFrame, least_pages: int = 20, least_importance: float =
                 .where(F.col("pages") >= least_pages)
                 .select("host", "node", (1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).alias(column)))
 
-    frame = (entropy("text").join(entropy("layout"), ["host", "node"])
-             .where(F.greatest("text", "layout") < least_importance)
-             .groupBy("host").agg(F.collect_list("node").alias("frame")))
+    # stored first, so that Spark knows its size when it picks the join with the pages
+    frame = work.save(entropy("text").join(entropy("layout"), ["host", "node"])
+                      .where(F.greatest("text", "layout") < least_importance)
+                      .groupBy("host").agg(F.collect_list("node").alias("frame")), "frame")
     stay = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["nodes"], F.col("frame")), F.lit(False)))
     return (parsed.select("page_id", "url", "host", "blocks").join(frame, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(stay, lambda b: b["text"]), " ").alias("text")))
