@@ -24,7 +24,7 @@ def test_no_python_row_udfs(spark, name):
 
 
 def test_forecast_fit_is_the_only_python_step(spark):
-    plan = _plan(catalog.forecast_demand(spark, sf_dir("0.001")))
+    plan = _plan(catalog.forecast_components(spark, sf_dir("0.001")))
     assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
 
 
