@@ -21,9 +21,9 @@ import os
 import string
 import unicodedata
 import uuid
-from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,10 @@ from tokenizers import Tokenizer
 
 from tillwise.llm.text_arrays import pieces
 
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 19
+WORDS_AT_ONCE = 5000
+LIST_WORDS = 50
+STOP = "."
 READ_TOKENS = 1 << 20
 #: Control characters at which Python splits words but tokenizers see a symbol.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -43,50 +46,79 @@ NOT_SPACE = "\x1c\x1d\x1e\x1f"
 SHARD_SCHEMA = "shard int, name string, width int, documents long, tokens long"
 
 
+def _lower(word: str) -> str:
+    """The word as the tokenizer's own normaliser writes it: composed letters, each in lower case."""
+    return word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+
+
 class WordEncoder:
     """Token ids by the tokenizers library, asking it once for each distinct word.
 
-    Valid for tokenizers that drop white space, lower the case and cut words
-    between letters and other characters.  Most words are letters with some
-    punctuation behind; their letters skip the library's slow splitting step.
+    Valid for tokenizers that compose letters, drop white space, lower the case
+    and cut words between letters and other characters.  Most words are letters
+    with some punctuation behind.  Their letters go to the library in lower case
+    and as lists cut at spaces, which is much faster than a call, a normaliser
+    and a regular expression for every word.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, end_id: int):
         self.whole = Tokenizer.from_str(tokenizer)
         self.whole.no_padding()
         self.whole.no_truncation()
         spec = json.loads(tokenizer)
-        steps = spec["pre_tokenizer"]["pretokenizers"]
-        spec["pre_tokenizer"]["pretokenizers"] = [step for step in steps if step["type"] != "Split"]
-        self.letters = Tokenizer.from_str(json.dumps(spec | {"padding": None, "truncation": None}))
+        at_spaces = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        spec["pre_tokenizer"]["pretokenizers"] = [
+            at_spaces if step["type"] == "Split" else step for step in spec["pre_tokenizer"]["pretokenizers"]]
+        self.letters = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "padding": None, "truncation": None}))
+        self.stop_id = self.letters.encode(STOP, add_special_tokens=False).ids[0]
+        size = max(self.whole.get_vocab_size(), end_id + 1)
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.end = np.array([end_id], self.dtype).tobytes()
         self.known: dict[str, bytes] = {}
+        self.known_letters: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str], dtype: np.dtype, end_id: int) -> list[np.ndarray]:
-        """The ids of each text, with ``end_id`` appended."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, with the end id appended."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known, self.known_letters = {}, {}
         words = [text.split() if not any(c in text for c in NOT_SPACE) else [text] for text in texts]
-        self._learn(list(set().union(*words) - self.known.keys()), dtype)
-        end = np.array([end_id], dtype).tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, found), end]), dtype) for found in words]
-
-    def _learn(self, fresh: list[str], dtype: np.dtype) -> None:
-        letters = [word.rstrip(string.punctuation) for word in fresh]
-        for i, part in enumerate(letters):
-            if not (part if part.isascii() else unicodedata.normalize("NFC", part).lower()).isalpha():
-                letters[i] = ""
-        rest = [word[len(part):] for word, part in zip(fresh, letters)]
-        heads, tails = self._ask(self.letters, set(letters), dtype), self._ask(self.whole, set(rest), dtype)
-        self.known.update(zip(fresh, map(operator.add, map(heads.__getitem__, letters), map(tails.__getitem__, rest))))
-
-    @staticmethod
-    def _ask(tokenizer: Tokenizer, distinct: set[str], dtype: np.dtype) -> dict[str, bytes]:
-        """The ids of each text, as bytes."""
-        parts, ids = list(distinct), []
-        for start in range(0, len(parts), 1000):
-            coded = tokenizer.encode_batch_fast(parts[start:start + 1000], add_special_tokens=False)
-            ids += [array(dtype.char, c.ids).tobytes() for c in coded]
-        return dict(zip(parts, ids))
+        self._learn(list(set().union(*words) - self.known.keys()))
+        return [np.frombuffer(b"".join([*map(self.known.__getitem__, found), self.end]), self.dtype) for found in words]
+
+    def _learn(self, fresh: list[str]) -> None:
+        letters, rest = [], []
+        for word in fresh:
+            head = word.rstrip(string.punctuation)
+            lower = _lower(head)
+            if lower.isalpha():
+                letters.append(lower)
+                rest.append(word[len(head):])
+            else:
+                letters.append("")
+                rest.append(word)
+        self._learn_letters(list(set(letters) - self.known_letters.keys()))
+        others = list(set(rest))
+        coded = self.whole.encode_batch_fast(others, add_special_tokens=False)
+        tails = {part: np.array(c.ids, self.dtype).tobytes() for part, c in zip(others, coded)}
+        self.known.update(zip(fresh, map(operator.add, map(self.known_letters.__getitem__, letters),
+                                         map(tails.__getitem__, rest))))
+
+    def _learn_letters(self, fresh: list[str]) -> None:
+        """Ask for words of letters in lists, with a full stop behind each word to tell their ids apart."""
+        for start in range(0, len(fresh), WORDS_AT_ONCE):
+            some = fresh[start:start + WORDS_AT_ONCE]
+            lists = [f" {STOP} ".join([*some[i:i + LIST_WORDS], ""]) for i in range(0, len(some), LIST_WORDS)]
+            coded = self.letters.encode_batch_fast(lists, add_special_tokens=False)
+            ids = np.array([i for c in coded for i in c.ids], self.dtype)
+            ends = np.flatnonzero(ids == self.stop_id) * self.dtype.itemsize
+            starts = np.concatenate(([0], ends[:-1] + self.dtype.itemsize))
+            self.known_letters.update(zip(some, map(ids.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, end_id: int) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer, end_id)
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -112,9 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        encoder = WordEncoder(tokenizer.value)
-        size = max(encoder.whole.get_vocab_size(), end_id + 1)
-        dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        encoder = _encoder(tokenizer.value, end_id)
         store, path = _store(folder)
         shard = TaskContext.get().partitionId()
         name = f"{shard:07d}-{uuid.uuid4().hex}"
@@ -124,7 +154,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 files.enter_context(store.open_output_stream(f"{path}/{name}.{kind}"))
                 for kind in ("tokens", "offsets", "documents"))
             for batch in pieces(batches):
-                coded = encoder.encode([t or "" for t in batch.column("text").to_pylist()], dtype, end_id)
+                coded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
                 sizes = np.fromiter(map(len, coded), np.uint64, len(coded))
                 ids_file.write(np.concatenate(coded).tobytes())
                 offsets_file.write((np.uint64(tokens) + np.cumsum(sizes) - sizes).astype("<u8").tobytes())
@@ -133,7 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 tokens += int(sizes.sum())
             offsets_file.write(np.array([tokens], "<u8").tobytes())
         yield pa.RecordBatch.from_pydict(
-            {"shard": pa.array([shard], pa.int32()), "name": [name], "width": pa.array([dtype.itemsize], pa.int32()),
+            {"shard": pa.array([shard], pa.int32()), "name": [name], "width": pa.array([encoder.dtype.itemsize], pa.int32()),
              "documents": [documents], "tokens": [tokens]})
 
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no doc_id")).cast("long"))
