@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.storage import WorkFolder
+
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -47,8 +49,10 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, min_documents: in
 
     held = counted.select("doc_id", F.explode(F.array_distinct(
         F.transform(F.filter("lines", long_enough), _hashes))).alias("h")).select("doc_id", "h.*")
-    repeated = (held.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("keeper"))
-                .where(F.col("documents") >= min_documents).drop("documents"))
+    counts = held.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("keeper"))
+    # stored first, so that Spark can pick the join by its size and split the rows of a very common line
+    repeated = WorkFolder(docs.sparkSession, "repeated-lines").save(
+        counts.where(F.col("documents") >= min_documents).drop("documents"), "lines")
     placed = (counted.select("doc_id", "version", F.posexplode("lines").alias("position", "line"))
               .where(long_enough(F.col("line")))
               .select("doc_id", "version", "position", _hashes(F.col("line")).alias("h"))
