@@ -258,6 +258,32 @@ def test_page_text_of_named_and_unnamed_frames(spark):
     assert main_text(table.limit(0)).count() == 0
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://{host}/{i}", f"<html><body>{html}</body></html>") for i, (host, html) in enumerate(pages)]
+    return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_of_one_article_under_many_addresses(spark):
+    rng = np.random.default_rng(29)
+    articles = [" ".join(words(rng, 60)) for _ in range(4)]
+    pages, expected = [], []
+    cases = [("a.example", "article", articles[:3] * 8 + articles[3:4]), ("b.example", "div", articles[:3] * 8 + articles[3:4]),
+             ("c.example", "div", articles[:1] * 24)]
+    for host, tag, article in [(h, t, a) for h, t, given in cases for a in given]:
+        pages.append((host, f"<div class='visit'>Visit {len(pages)}</div><{tag} class='story'><p>{article}</p></{tag}>"))
+        expected.append(article)
+    found = page_texts(spark, pages)
+    assert all(text.endswith(article) for text, article in zip(found, expected))
+
+
+def test_page_text_of_small_hosts_and_pages_of_frame_only(spark):
+    rng = np.random.default_rng(31)
+    articles = [" ".join(words(rng, 40)) for _ in range(3)]
+    slogan = "<div class='slogan'>Always the same slogan</div>"
+    pages = [("small.example", f"{slogan}<div class='story'><p>{a}</p></div>") for a in articles] + [("small.example", slogan)]
+    assert page_texts(spark, pages) == [*articles, "Always the same slogan"]
+
+
 def test_licences_of_notices_and_directories(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "print()"), ("a/b/d.py", None),
              ("a/e.py", "x = 1\n  Licensed under the Apache License, Version 2.0.\n"), ("a/f/COPYING", "Licensed under CC BY-NC 4.0."),

@@ -3,9 +3,9 @@
 All pages of a host are merged into one tree of style nodes: elements with the
 same tag, class and role under the same parents.  A node whose text and layout
 vary from page to page carries content; one that repeats itself is part of the
-site's frame.  Both are measured as entropy over the host's distinct pages, and
-branches below a limit are cut from each page.  Elements whose tag, class or
-role names them as frame (menus, footers, adverts, comments ...) need no
+site's frame.  Both are measured as entropy over pages that differ in their main
+text, so that one article under many addresses counts once, and branches below a
+limit are cut from each page.  Elements whose tag, class or role names them as frame (menus, footers, adverts, comments ...) need no
 statistics, and neither does anything outside ``<article>`` or ``<main>`` if a page has one.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -42,7 +43,8 @@ LIMITS = frozenset("article main section div table ul ol dl body html td th".spl
 
 PAGE_SCHEMA = ("page_id long, url string, host string, page long, "
                "blocks array<struct<text: string, nodes: array<long>>>, "
-               "nodes array<struct<node: long, text: long, layout: long>>")
+               "texts array<struct<text: long, length: long>>, "
+               "nodes array<struct<node: long, inside: boolean, text: long, layout: long>>")
 
 
 def _hash(*parts: object) -> int:
@@ -50,14 +52,24 @@ def _hash(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest("\x00".join(map(str, parts))) - (1 << 63)
 
 
+class _Element(NamedTuple):
+    """An open element."""
+
+    tag: str
+    node: int
+    frame: bool  # in an element whose tag is frame
+    inside: bool  # in an article or main element
+    named: tuple[int, ...]  # nodes of the elements around it whose names are frame
+
+
 class _Page(HTMLParser):
     """Text blocks of one page, each with the style nodes above it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, style node, in frame, in main element
-        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []
-        self.layout: dict[int, list[int]] = {}
+        self.open: list[_Element] = []
+        self.blocks: list[tuple[str, list[_Element]]] = []
+        self.layout: list[tuple[int, int, tuple[int, ...]]] = []  # parent, node, named
         self.words: list[str] = []
         self.feed(html)
         self.close()
@@ -66,8 +78,8 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
-        if text and not (self.open and self.open[-1][2]):
-            self.blocks.append((text, tuple(node for _, node, _, _ in self.open), any(o[3] for o in self.open[-1:])))
+        if text and not (self.open and self.open[-1].frame):
+            self.blocks.append((text, list(self.open)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
@@ -77,29 +89,30 @@ class _Page(HTMLParser):
         if tag in SELF_CLOSING:
             self._close(SELF_CLOSING[tag])
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        parent, frame, main = (self.open[-1][1:] if self.open else (0, False, False))
+        parent, frame, inside, named = self.open[-1][1:] if self.open else (0, False, False, ())
         node = _hash(parent, tag, re.sub(r"\d+", "", names))
-        main = main or tag in MAIN_TAGS
-        frame = (frame or tag in FRAME_TAGS or (tag == "header" and not main)
-                 or (tag not in ("html", "body") and tag not in MAIN_TAGS and bool(FRAME_NAMES.search(names))))
+        inside = inside or tag in MAIN_TAGS
+        frame = frame or tag in FRAME_TAGS or (tag == "header" and not inside)
+        if tag not in ("html", "body") and tag not in MAIN_TAGS and FRAME_NAMES.search(names):
+            named = (*named, node)
         if not frame:
-            self.layout.setdefault(parent, []).append(node)
-        self.open.append((tag, node, frame, main))
+            self.layout.append((parent, node, named))
+        self.open.append(_Element(tag, node, frame, inside, named))
 
     def _close(self, tags: tuple[str, ...]) -> None:
         """Close the innermost open element of these tags, and what is open inside it."""
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
+            if self.open[i].tag in tags:
                 del self.open[i:]
                 return
-            if self.open[i][0] in LIMITS:
+            if self.open[i].tag in LIMITS:
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
@@ -107,40 +120,78 @@ class _Page(HTMLParser):
         self.words.append(data)
 
     def contents(self) -> tuple[list[dict], list[dict]]:
-        """The blocks to choose from, and text and layout of each style node."""
-        main = any(m for _, _, m in self.blocks)
-        blocks = [(text, nodes) for text, nodes, inside in self.blocks if inside or not main]
+        """The blocks to choose from, each with the nodes that can be cut, and text and layout of each style node.
+
+        Nodes that hold an article or all text of the page can't be cut.
+        """
+        holders: set[int] = set()
+        blocks = [(text, above) for text, above in self.blocks if not above or holders.issuperset(above[-1].named)]
+        if any(above and above[-1].inside for _, above in blocks):
+            blocks = [(text, above) for text, above in blocks if above and above[-1].inside]
+        layout: dict[int, list[int]] = {}
+        for parent, node, named in self.layout:
+            if holders.issuperset(named):
+                layout.setdefault(parent, []).append(node)
         texts: dict[int, list[str]] = {}
-        for text, nodes in blocks:
-            for node in dict.fromkeys(nodes):
+        inside: dict[int, bool] = {}
+        for text, above in blocks:
+            for element in above:
+                inside[element.node] = element.inside
+            for node in dict.fromkeys(e.node for e in above):
                 texts.setdefault(node, []).append(text)
-        return ([{"text": text, "nodes": list(nodes)} for text, nodes in blocks],
-                [{"node": node, "text": _hash(*parts), "layout": _hash(*self.layout.get(node, ()))}
-                 for node, parts in texts.items()])
+        chosen = []
+        for text, above in blocks:
+            article = max((i for i, e in enumerate(above) if e.tag in MAIN_TAGS), default=-1)
+            chosen.append({"text": text, "nodes": [e.node for e in above[article + 1:] if len(texts[e.node]) < len(blocks)]})
+        return chosen, [{"node": node, "inside": inside[node], "text": _hash(*parts), "layout": _hash(*layout.get(node, ()))}
+                        for node, parts in texts.items()]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("page", pa.int64()),
         ("blocks", pa.list_(pa.struct([("text", pa.string()), ("nodes", pa.list_(pa.int64()))]))),
-        ("nodes", pa.list_(pa.struct([("node", pa.int64()), ("text", pa.int64()), ("layout", pa.int64())])))])
+        ("texts", pa.list_(pa.struct([("text", pa.int64()), ("length", pa.int64())]))),
+        ("nodes", pa.list_(pa.struct([("node", pa.int64()), ("inside", pa.bool_()), ("text", pa.int64()),
+                                      ("layout", pa.int64())])))])
     for batch in pieces(batches, "html"):
         rows = []
         for row in batch.to_pylist():
             blocks, nodes = _Page(row["html"] or "").contents()
             host = re.match(r"\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", row["url"] or "")
             rows.append({"page_id": row["page_id"], "url": row["url"], "host": host[1].lower() if host else "",
-                         "page": _hash(row["html"]), "blocks": blocks, "nodes": nodes})
+                         "page": _hash(row["html"]), "blocks": blocks, "nodes": nodes,
+                         "texts": [{"text": _hash(text), "length": len(text)} for text in {b["text"] for b in blocks}]})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _different_pages(parsed: DataFrame, work: WorkFolder) -> DataFrame:
+    """One page of each main text of a host: ``host``, ``page``.
+
+    The main text is the longest of the page's texts, less so the more of the
+    host's pages have it; texts on equally many pages count together.
+    """
+    texts = parsed.select("host", "page", F.explode("texts").alias("t")).select("host", "page", "t.*").distinct()
+    # stored first, so that Spark knows their size and can split the rows of a very common text
+    shared = work.save(texts.groupBy("host", "text").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
+    hosts = work.save(parsed.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages")), "hosts")
+    rarity = F.greatest(F.lit(0.2), 1 - F.log("n") / F.log(F.col("pages") + 1))  # adverts differ, but are short
+    main = (texts.join(shared, ["host", "text"], "left").withColumn("n", F.coalesce("n", F.lit(1)))
+            .groupBy("host", "page", "n").agg(F.sum("length").alias("length"), F.max(F.struct("length", "text")).alias("longest"))
+            .join(hosts, "host")
+            .groupBy("host", "page").agg(F.max(F.struct((F.col("length") * rarity).alias("weight"), "longest")).alias("main")))
+    return main.groupBy("host", "main.longest.text").agg(F.min("page").alias("page")).select("host", "page")
+
+
 def main_text(pages: DataFrame, least_pages: int = 20, least_importance: float = 0.4) -> DataFrame:
     """Extract the article text of every whole page.
 
     A style node's importance is the larger of the entropies of its text and of
-    its layout over the host's distinct pages, divided by the entropy of all
-    pages being different.  Nodes on at least ``least_pages`` distinct pages
-    with an importance under ``least_importance`` are cut with all they hold.
+    its layout over the host's pages with different main texts, divided by the
+    entropy of all pages being different.  Nodes with an importance under
+    ``least_importance`` are cut with all they hold, if they are on at least
+    ``least_pages`` such pages or, outside articles, on two and half of a smaller host's.
+    A node that holds the page's article or all its text is never cut.
 
     Returns one row per input row: ``page_id``, ``url`` and ``text``: the blocks
     that stay, in page order, joined by a space, with character references
@@ -151,13 +202,18 @@ def main_text(pages: DataFrame, least_pages: int = 20, least_importance: float =
     work = WorkFolder(pages.sparkSession, "page-text")
     parsed = work.save(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, PAGE_SCHEMA),
                        "parsed")
-    seen = (parsed.select("host", "page", F.explode("nodes").alias("n")).select("host", "page", "n.*").distinct())
+    different = work.save(_different_pages(parsed, work), "different")
+    enough = work.save(different.groupBy("host").agg(
+        F.least(F.lit(least_pages), F.greatest(F.lit(2), F.ceil(F.count(F.lit(1)) / 2))).alias("enough")), "enough")
+    seen = (parsed.select("host", "page", F.explode("nodes").alias("n")).select("host", "page", "n.*").distinct()
+            .join(different, ["host", "page"]))
 
     def entropy(column: str) -> DataFrame:
-        counts = seen.groupBy("host", "node", column).agg(F.count(F.lit(1)).alias("n"))
+        counts = seen.groupBy("host", "node", "inside", column).agg(F.count(F.lit(1)).alias("n"))
         total, weighted = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-        return (counts.groupBy("host", "node").agg(total.alias("pages"), weighted.alias("weighted"))
-                .where(F.col("pages") >= least_pages)
+        return (counts.groupBy("host", "node", "inside").agg(total.alias("pages"), weighted.alias("weighted"))
+                .join(enough, "host")
+                .where(F.col("pages") >= F.when(F.col("inside"), least_pages).otherwise(F.col("enough")))
                 .select("host", "node", (1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).alias(column)))
 
     # stored first, so that Spark knows its size when it picks the join with the pages
