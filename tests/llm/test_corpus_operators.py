@@ -284,6 +284,16 @@ def test_page_text_of_small_hosts_and_pages_of_frame_only(spark):
     assert page_texts(spark, pages) == [*articles, "Always the same slogan"]
 
 
+def test_page_text_of_wrappers_named_like_frames(spark):
+    story = "<article><p>The story</p></article>"
+    pages = [(f"{i}.example", html) for i, html in enumerate([
+        *(f"<div class='{name}'>{story}</div>" for name in ("layout with-sidebar", "site-content has-sidebar", "post has-comments", "sidebar", "widget")),
+        "<div class='post has-comments'><p>The story</p></div><div class='site-footer'>Imprint</div>",
+        f"{story}<div id='comments' class='comments-area'><article>First!</article></div>",
+        f"<main><div class='widget'>{story}</div></main>"])]
+    assert page_texts(spark, pages) == ["The story"] * len(pages)
+
+
 def test_licences_of_notices_and_directories(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "print()"), ("a/b/d.py", None),
              ("a/e.py", "x = 1\n  Licensed under the Apache License, Version 2.0.\n"), ("a/f/COPYING", "Licensed under CC BY-NC 4.0."),

@@ -26,11 +26,17 @@ from tillwise.llm.text_arrays import pieces
 
 FRAME_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea "
                        "input iframe object svg canvas dialog menu".split())
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|"
+_FRAME_WORD = (
+    r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|"
     r"header|masthead|footer|sidebar|aside|complementary|contentinfo|widget|cookies?|consent|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|share|sharing|social|related|comments?|commentlist|disqus|replies|search|form)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+    r"newsletter|subscribe|signup|login|share|sharing|social|related|comments?|commentlist|disqus|replies|search|form)")
+#: Whole names made of frame words, with a place before or a kind of box after them: not ``with-sidebar`` or ``has-comments``.
+FRAME_NAMES = re.compile(
+    r"(?<!\S)(?:(?:site|main|page|global|top|bottom|left|right|primary|secondary)[_-])*" + _FRAME_WORD
+    + r"(?:[_-](?:" + _FRAME_WORD + r"|area|bar|block|box|container|inner|item|links|list|section|slot|unit|wrap|wrapper|\d+))*(?!\S)",
+    re.IGNORECASE)
+#: Frames that often hold articles other than the page's own.
+OTHER_ARTICLES = re.compile(r"ads?\b|advert|sponsor|promo|sidebar|aside|complementary|related|comment|disqus|replies", re.IGNORECASE)
 MAIN_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong "
@@ -59,7 +65,7 @@ class _Element(NamedTuple):
     node: int
     frame: bool  # in an element whose tag is frame
     inside: bool  # in an article or main element
-    named: tuple[int, ...]  # nodes of the elements around it whose names are frame
+    named: tuple[int, ...]  # numbers of the elements around it whose names are frame
 
 
 class _Page(HTMLParser):
@@ -70,6 +76,8 @@ class _Page(HTMLParser):
         self.open: list[_Element] = []
         self.blocks: list[tuple[str, list[_Element]]] = []
         self.layout: list[tuple[int, int, tuple[int, ...]]] = []  # parent, node, named
+        self.named: list[bool] = []  # of each element named as frame: can it hold other articles
+        self.articles: list[tuple[int, ...]] = []  # named of each article or main element
         self.words: list[str] = []
         self.feed(html)
         self.close()
@@ -93,8 +101,11 @@ class _Page(HTMLParser):
         node = _hash(parent, tag, re.sub(r"\d+", "", names))
         inside = inside or tag in MAIN_TAGS
         frame = frame or tag in FRAME_TAGS or (tag == "header" and not inside)
-        if tag not in ("html", "body") and tag not in MAIN_TAGS and FRAME_NAMES.search(names):
-            named = (*named, node)
+        if tag in MAIN_TAGS:
+            self.articles.append(named)
+        elif tag not in ("html", "body") and (found := FRAME_NAMES.search(names)):
+            named = (*named, len(self.named))
+            self.named.append(bool(OTHER_ARTICLES.search(found[0])))
         if not frame:
             self.layout.append((parent, node, named))
         self.open.append(_Element(tag, node, frame, inside, named))
@@ -122,9 +133,11 @@ class _Page(HTMLParser):
     def contents(self) -> tuple[list[dict], list[dict]]:
         """The blocks to choose from, each with the nodes that can be cut, and text and layout of each style node.
 
+        An element that holds the page's article is no frame, whatever its name.
         Nodes that hold an article or all text of the page can't be cut.
         """
-        holders: set[int] = set()
+        own = [named for named in self.articles if not any(self.named[i] for i in named)] or self.articles
+        holders = {i for named in own for i in named}
         blocks = [(text, above) for text, above in self.blocks if not above or holders.issuperset(above[-1].named)]
         if any(above and above[-1].inside for _, above in blocks):
             blocks = [(text, above) for text, above in blocks if above and above[-1].inside]
