@@ -20,7 +20,7 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_hits
 from tillwise.llm.fingerprints import fingerprint, likeness
 from tillwise.llm.language_id import identify_languages, train_language_model
-from tillwise.llm.licenses import notice_templates, scan_licenses
+from tillwise.llm.licenses import TEXTS, license_templates, scan_licenses
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.near_duplicates import near_duplicate_groups
 from tillwise.llm.page_text import main_text
@@ -299,12 +299,32 @@ def test_licences_of_notices_and_directories(spark):
              ("a/e.py", "x = 1\n  Licensed under the Apache License, Version 2.0.\n"), ("a/f/COPYING", "Licensed under CC BY-NC 4.0."),
              ("a/f/g/h.py", "code"), ("i.py", "a licence is mentioned here but none is given"), (None, "text"), ("a/b/c.py", "print()")]
     found = {r.path: (r.license, r.origin) for r in scan_licenses(
-        spark.createDataFrame(files, "path string, text string").withColumn("license", F.lit("clash")), notice_templates(spark)).collect()}
+        spark.createDataFrame(files, "path string, text string").withColumn("license", F.lit("clash")), license_templates(spark)).collect()}
     assert found == {"a/LICENSE": ("MIT", "own"), "a/b/c.py": ("MIT", "directory"), "a/b/d.py": ("MIT", "directory"),
                      "a/e.py": ("Apache-2.0", "own"), "a/f/COPYING": ("CC-BY-NC-4.0", "own"),
                      "a/f/g/h.py": ("CC-BY-NC-4.0", "directory"), "i.py": (None, "none")}
 
 
+def test_licences_of_full_texts_and_headers(spark):
+    """Licence files as projects have them, and file headers over several lines."""
+    texts = {path.stem: path.read_text() for path in TEXTS.glob("*.txt")}
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 A. Person\n\n" + text) for name, text in texts.items()]
+    files += [(f"{name}/src/a.py", "x = 1") for name in texts]
+    expected = {path: path.split("/")[0] for path, _ in files}
+    gnu = ("{0} tool.c - sorts things\n{0}\n{0} Copyright (C) 2020 A. Person\n{0}\n"
+           "{0} This program is free software: you can redistribute it and/or modify\n{0} it under the terms of the GNU {1}General Public License as published by\n"
+           "{0} the Free Software Foundation, either version {2} of the License, or\n{0} (at your option) any later version.\n{0}\n"
+           "{0} This program is distributed in the hope that it will be useful,\n{0} but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+           "{0} MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n{0} GNU {1}General Public License for more details.\n{0}\n"
+           "{0} You should have received a copy of the GNU {1}General Public License\n{0} along with this program.  If not, see <http://www.gnu.org/licenses/>.\n")
+    for i, (kind, version, name) in enumerate([("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Lesser ", "3", "LGPL-3.0")]):
+        files += [(f"{i}.py", "#!/usr/bin/python\n" + gnu.format("#", kind, version) + "import os\n"),
+                  (f"{i}.c", "/*\n" + gnu.format(" *", kind, version) + " */\nint main() {}\n")]
+        expected |= {f"{i}.py": name, f"{i}.c": name}
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"), license_templates(spark)).collect()
+    assert {r.path: r.license for r in found} == expected
+
+
 def test_digests_are_those_of_whole_texts(spark):
     """The round trip gives back every byte of a long text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
