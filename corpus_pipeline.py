@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.byte_pair import decode_tokens, encode_texts
 from tillwise.llm.decontamination import benchmark_hits
-from tillwise.llm.language_id import UNKNOWN, identify_languages, train_language_model
+from tillwise.llm.language_id import identify_languages, train_language_model
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.near_duplicates import near_duplicate_groups
-from tillwise.llm.queries import BYTE_VOCABULARY, vocabulary_path
+from tillwise.llm.queries import BYTE_VOCABULARY, held_out, vocabulary_path
 from tillwise.llm.storage import WorkFolder
 from tillwise.sources.tables import table_path
 
@@ -27,9 +27,20 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    found = identify_languages(docs, train_language_model(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN), "language-stage")
+    """Drop documents without a letter, and those in none of the languages that ``docs`` has labels for.
+
+    A score is too low if it lies nearer to equal shares of all languages than to
+    what 95% of the labelled documents reach that the model did not learn from.
+    Without labels, every document with a letter stays.
+    """
+    labelled = docs.where("lang is not null")
+    model = train_language_model(labelled.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    usual = identify_languages(labelled.where(held_out()), model).where("score > 0").approxQuantile("score", [0.05], 0.001)
+    limit = (usual[0] + 1 / len(model.languages)) / 2 if usual else 0.0
+    found = identify_languages(docs, model)
+    return _without(docs, found.where((F.col("score") == 0) | (F.col("score") < limit)), "language-stage")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

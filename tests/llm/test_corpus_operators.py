@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from tillwise.llm.byte_pair import decode_tokens, encode_texts
 from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_hits
@@ -215,6 +216,17 @@ def test_languages_of_held_out_and_odd_texts(spark, odd, empty):
     assert identify_languages(empty, model).count() == 0
 
 
+def test_language_stage_of_the_pipeline(spark):
+    rng = np.random.default_rng(37)
+    known = labelled_texts(200)
+    strange = [(1000 + i, " ".join("".join(rng.choice("γα δε ζη θω ξυ".split(), 2)) for _ in range(20)), None) for i in range(20)]
+    docs = spark.createDataFrame([*known, *strange, (2000, "12 34", None), (2001, None, None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i for i, _, _ in known}
+    raw = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in keep_known_languages(spark, raw, "").collect()} == {i for i, _, _ in [*known, *strange]}
+
+
 def test_quality_grades_follow_ratings(spark, odd, empty):
     rng = np.random.default_rng(13)
     mark = {0: "####", 1: "rudeness", 2: ""}
