@@ -227,6 +227,19 @@ def test_language_stage_of_the_pipeline(spark):
     assert {r.doc_id for r in keep_known_languages(spark, raw, "").collect()} == {i for i, _, _ in [*known, *strange]}
 
 
+def test_quality_learns_the_words_of_a_rare_grade(spark):
+    """One text in 100 is rude, in one of four ways."""
+    rng = np.random.default_rng(41)
+    rows = [(i, " ".join([*words(rng, 30), f"rude{'abcd'[i // 100 % 4]}xyz" if i % 100 == 0 else ""]), 1 if i % 100 == 0 else 2 * (i % 10 > 0))
+            for i in range(8000)]
+    rows = [(i, text + " ####" * (grade == 0), grade) for i, text, grade in rows]
+    rated = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = train_quality_model(rated, sample=900)
+    graded = grade_documents(rated, model).join(rated, "doc_id").collect()
+    kept = {g: np.mean([r.tail_probability >= model.limit for r in graded if r.grade == g]) for g in range(3)}
+    assert kept[2] > 0.9 and kept[1] < 0.1 and kept[0] < 0.1
+
+
 def test_quality_grades_follow_ratings(spark, odd, empty):
     rng = np.random.default_rng(13)
     mark = {0: "####", 1: "rudeness", 2: ""}

@@ -28,10 +28,12 @@ STEPS = 10
 
 @dataclass
 class QualityModel:
-    """Feature weights and ascending thresholds between the grades 0, 1, ..."""
+    """Feature weights, ascending thresholds between the grades 0, 1, ..., and the
+    tail probability from which a text counts as one of the highest grade."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    limit: float = 0.5
 
 
 def _stems(data: np.ndarray, words: Words) -> np.ndarray:
@@ -66,16 +68,20 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400, least_documents: int = 5,
-                        least_shift: float = 5.0, penalty: float = 1e-4) -> QualityModel:
+                        least_shift: float = 3.0, penalty: float = 1e-4) -> QualityModel:
     """Fit on about ``sample`` random rows of ``text`` and ``grade`` (0, 1, ...; null rows are left out).
 
+    Every grade gets an equal part of the sample, or all its rows if it has fewer,
+    so that the words of a rare grade are learned too; rows are weighted back to
+    the grades' real shares.  A fifth of the sample sets the model's ``limit``:
+    where the share kept of the highest grade most exceeds that of any other.
     Only features that are in ``least_documents`` sampled texts get a weight, and
     only if the share of those texts that reach some grade lies ``least_shift``
     standard errors off the overall share; else the many neutral words of a long text would outweigh a few telling ones.
     Without rows, every text gets grade 0 and tail probability 0.5.
     """
     usable = rated.select("text", F.col("grade").cast("int")).where("text is not null and grade is not null")
-    total = usable.count()
+    counts = {r["grade"]: r["count"] for r in usable.groupBy("grade").count().collect()}
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -83,7 +89,7 @@ def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400,
             rows = [ids[a:b].astype(np.int32).tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(rows, pa.binary())], ["grade", "ids"])
 
-    chosen = usable.sample(min(1.0, sample / total), seed=5) if total else usable
+    chosen = usable.sampleBy("grade", _shares(counts, sample), seed=5) if counts else usable
     rows = sorted(map(tuple, chosen.mapInArrow(extract, "grade int, ids binary").collect()))
     size = PLACES + 3 * (STEPS + 1)
     if not rows:
@@ -92,9 +98,42 @@ def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400,
     ids = [np.frombuffer(x, np.int32) for _, x in rows]
     owner = np.repeat(np.arange(len(ids)), list(map(len, ids)))
     flat = np.concatenate(ids)
-    telling = _telling(grades, owner, flat, size, least_documents, least_shift)
-    owner, flat = owner[telling[flat]], flat[telling[flat]]
-    return _fit(grades, owner, flat, size, turns, penalty)
+    drawn = np.bincount(grades)
+    row_weights = np.array([counts[g] / drawn[g] for g in grades])
+
+    def fit(rows: np.ndarray) -> QualityModel:
+        used = rows[owner]
+        telling = _telling(grades[rows], (np.cumsum(rows) - 1)[owner[used]], flat[used], size, least_documents, least_shift)
+        used &= telling[flat]
+        return _fit(grades[rows], (np.cumsum(rows) - 1)[owner[used]], flat[used], size, turns, penalty, row_weights[rows])
+
+    apart = np.random.default_rng(5).random(len(ids)) < 0.2
+    if len(set(grades[apart])) == len(counts) > 1 and len(set(grades[~apart])) == len(counts):
+        trial = fit(~apart)
+        score = np.bincount(owner, trial.weights[flat], minlength=len(ids))[apart]
+        limit = _limit(grades[apart], 1 / (1 + np.exp(np.clip(trial.thresholds[-1] - score, -30, 30))))
+    else:
+        limit = 0.5
+    model = fit(np.ones(len(ids), bool))
+    return QualityModel(model.weights, model.thresholds, limit)
+
+
+def _shares(counts: dict[int, int], sample: int) -> dict[int, float]:
+    """The share of each grade's rows to draw; what a small grade leaves goes to the others."""
+    shares, left = {}, sample
+    for done, (grade, n) in enumerate(sorted(counts.items(), key=lambda c: (c[1], c[0]))):
+        shares[grade] = min(1.0, left / (len(counts) - done) / n)
+        left -= shares[grade] * n
+    return shares
+
+
+def _limit(grades: np.ndarray, tail: np.ndarray) -> float:
+    """The tail probability that best parts the highest grade from each other grade."""
+    edges = np.unique(tail)
+    limits = np.concatenate(([0.5], (edges[1:] + edges[:-1]) / 2))
+    kept = {g: 1 - np.searchsorted(np.sort(tail[grades == g]), limits) / (grades == g).sum() for g in np.unique(grades)}
+    top = kept.pop(grades.max())
+    return float(limits[np.argmax(top - np.max(list(kept.values()), axis=0))])
 
 
 def _telling(grades: np.ndarray, owner: np.ndarray, flat: np.ndarray, size: int, least_documents: int,
@@ -110,16 +149,18 @@ def _telling(grades: np.ndarray, owner: np.ndarray, flat: np.ndarray, size: int,
 
 
 def _fit(grades: np.ndarray, owner: np.ndarray, flat: np.ndarray, size: int, turns: int,
-         penalty: float) -> QualityModel:
-    """Minimise the cumulative logistic loss with Adam steps."""
+         penalty: float, row_weights: np.ndarray) -> QualityModel:
+    """Minimise the weighted cumulative logistic loss with Adam steps."""
+    row_weights = row_weights / row_weights.mean()
     used, column = np.unique(flat, return_inverse=True)
     reached = grades[:, None] > np.arange(max(grades.max(), 1))[None]
-    share = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)
+    share = np.clip(np.average(reached, axis=0, weights=row_weights), 1e-3, 1 - 1e-3)
     values = np.concatenate((np.zeros(len(used)), np.log(1 / share - 1)))  # weights, then thresholds
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for turn in range(1, turns + 1):
         score = np.bincount(owner, values[column], minlength=len(grades))
         error = 1 / (1 + np.exp(np.clip(values[len(used):] - score[:, None], -30, 30))) - reached
+        error *= row_weights[:, None]
         slope = np.concatenate((np.bincount(column, error.sum(axis=1)[owner], minlength=len(used)),
                                 -error.sum(axis=0))) / len(grades)
         slope[:len(used)] += penalty * values[:len(used)]

@@ -75,13 +75,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document (0 poor, 1 well written but toxic, 2 good), and whether to keep it.
 
-    A document is kept if it is more likely than not to be of the highest grade.
+    A document is kept if its chance to be of the highest grade reaches the limit
+    that parts good from poor and toxic documents best among the rated ones.
     """
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     rated = labels.where(~held_out()).select("doc_id", grade.alias("grade")).where("grade is not null")
     model = quality.train_quality_model(docs.select("doc_id", "text").join(rated, "doc_id"))
-    return quality.grade_documents(docs, model).withColumn("kept", F.col("tail_probability") >= 0.5)
+    return quality.grade_documents(docs, model).withColumn("kept", F.col("tail_probability") >= model.limit)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
