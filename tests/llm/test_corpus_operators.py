@@ -267,6 +267,12 @@ def test_fingerprints(spark, odd):
     assert marks[0] == marks[1] and marks[9] == marks[10] and len(set(map(len, marks.values()))) == 1
 
 
+def test_fingerprints_of_short_texts_differ(spark):
+    texts = ["a cat", "a dog", "eighteen letters a", "eighteen letters b"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprint("text").alias("f")).collect()
+    assert len({r.f for r in rows}) == len(texts)
+
+
 def test_page_text_of_named_and_unnamed_frames(spark):
     rng = np.random.default_rng(19)
     pages, expected = [], {}

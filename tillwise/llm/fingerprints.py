@@ -3,7 +3,8 @@
 Byte triplets are hashed into 256 buckets.  The digest keeps, for each bucket,
 in which quartile of the document's counts it lies (2 bits), and the length on a
 log scale (8 bits).  The bytes of a triplet lie some places apart, so that
-the counts depend more on the document than on its language.
+the counts depend more on the document than on its language.  Triplets wrap round
+the end of a text, so that short texts have them too.
 """
 
 from __future__ import annotations
@@ -31,15 +32,17 @@ def _digests(column: pa.Array) -> np.ndarray:
     data, bounds = utf8_bytes(column)
     sizes = np.diff(bounds)
     counts = np.zeros((len(sizes), BUCKETS), np.int64)
-    reach = TRIPLET[-1]
-    if len(data) > reach:
-        n = len(data) - reach
-        mixed = np.zeros(n, np.uint32)
+    if len(data):
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        wraps = np.flatnonzero(np.arange(len(data)) + TRIPLET[-1] >= bounds[1:][text])
+        start, size = bounds[text[wraps]], sizes[text[wraps]]
+        mixed, wrapped = np.zeros(len(data), np.uint32), np.zeros(len(wraps), np.uint32)
         for place, factor in zip(TRIPLET, FACTORS):
-            mixed ^= data[place:place + n] * np.uint32(factor)
-        slot = np.repeat(np.arange(len(sizes)) * BUCKETS, sizes)[:n] + (mixed * np.uint32(0x27D4EB2F) >> np.uint32(24))
-        inside = np.arange(n) + reach < np.repeat(bounds[1:], sizes)[:n]
-        counts = np.bincount(slot[inside], minlength=counts.size).reshape(counts.shape)
+            mixed[:max(len(data) - place, 0)] ^= data[place:] * np.uint32(factor)
+            wrapped ^= data[start + (wraps - start + place) % size] * np.uint32(factor)
+        mixed[wraps] = wrapped
+        slot = text * BUCKETS + (mixed * np.uint32(0x27D4EB2F) >> np.uint32(24))
+        counts = np.bincount(slot, minlength=counts.size).reshape(counts.shape)
     quarters = np.sort(counts, axis=1)[:, [BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     levels = (counts[:, :, None] > quarters[:, None, :]).sum(axis=2, dtype=np.uint8).reshape(len(sizes), -1, 4)
     packed = levels[:, :, 0] | levels[:, :, 1] << 2 | levels[:, :, 2] << 4 | levels[:, :, 3] << 6
