@@ -216,6 +216,11 @@ def test_languages_of_held_out_and_odd_texts(spark, odd, empty):
     assert identify_languages(empty, model).count() == 0
 
 
+def test_every_language_is_learned(spark):
+    rows = [(f"wort{i} " * 5, f"l{i}") for i in range(260) for _ in range(2)]
+    assert len(train_language_model(spark.createDataFrame(rows, "text string, lang string")).languages) == 260
+
+
 def test_language_stage_of_the_pipeline(spark):
     rng = np.random.default_rng(37)
     known = labelled_texts(200)

@@ -92,18 +92,20 @@ def _vectors(texts: DataFrame, product: np.ndarray | None) -> tuple[list[str], n
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 400, landmarks_per_language: int = 32,
-                         max_languages: int = 256, ridge: float = 1e-3) -> LanguageModel:
+                         max_landmarks: int = 8192, ridge: float = 1e-3) -> LanguageModel:
     """Fit the model on about ``per_language`` random texts of each language.
 
     ``labelled`` has ``text`` and ``lang``; rows where either is null or the text
-    has no letter are left out.  Only the ``max_languages`` most frequent
-    languages are learned.  Without any usable row the model knows no language.
+    has no letter are left out.  Every language is learned; with very many, each
+    has fewer texts and landmarks, so that there are about ``max_landmarks`` in all.  Without any usable row the model knows no language.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in
-              usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+              usable.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, PLACES), np.float32), np.zeros((1, 0)))
+    part = min(1.0, max_landmarks / landmarks_per_language / len(counts))
+    per_language, landmarks_per_language = max(10, per_language * part), max(1, landmarks_per_language * part)
     work = WorkFolder(labelled.sparkSession, "language-model")
     share = {lang: min(1.0, per_language / n) for lang, n in counts.items()}
     sample = work.save(usable.sampleBy("lang", share, seed=7), "sample")
