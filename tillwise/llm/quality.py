@@ -67,21 +67,31 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets).astype(np.int64), np.concatenate(([0], np.cumsum(list(map(len, sets)))))
 
 
-def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400, least_documents: int = 5,
-                        least_shift: float = 3.0, penalty: float = 1e-4) -> QualityModel:
+def draw_rated(rated: DataFrame, sample: int = 6000) -> tuple[DataFrame, dict[int, int]]:
+    """About ``sample`` random rows, equally many of each ``grade`` where there are enough, and the rows of each grade in all."""
+    rated = rated.where("grade is not null")
+    counts = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().collect()}
+    return (rated.sampleBy("grade", _shares(counts, sample), seed=5) if counts else rated), counts
+
+
+def train_quality_model(rated: DataFrame, counts: dict[int, int] | None = None, sample: int = 6000,
+                        turns: int = 400, least_documents: int = 5, least_shift: float = 3.0, penalty: float = 1e-4) -> QualityModel:
     """Fit on about ``sample`` random rows of ``text`` and ``grade`` (0, 1, ...; null rows are left out).
 
     Every grade gets an equal part of the sample, or all its rows if it has fewer,
     so that the words of a rare grade are learned too; rows are weighted back to
     the grades' real shares.  A fifth of the sample sets the model's ``limit``:
     where the share kept of the highest grade most exceeds that of any other.
+    If ``rated`` is a sample by ``draw_rated`` already, give its ``counts``.
     Only features that are in ``least_documents`` sampled texts get a weight, and
     only if the share of those texts that reach some grade lies ``least_shift``
     standard errors off the overall share; else the many neutral words of a long text would outweigh a few telling ones.
     Without rows, every text gets grade 0 and tail probability 0.5.
     """
     usable = rated.select("text", F.col("grade").cast("int")).where("text is not null and grade is not null")
-    counts = {r["grade"]: r["count"] for r in usable.groupBy("grade").count().collect()}
+    chosen = usable
+    if counts is None:
+        chosen, counts = draw_rated(usable, sample)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -89,7 +99,6 @@ def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400,
             rows = [ids[a:b].astype(np.int32).tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(rows, pa.binary())], ["grade", "ids"])
 
-    chosen = usable.sampleBy("grade", _shares(counts, sample), seed=5) if counts else usable
     rows = sorted(map(tuple, chosen.mapInArrow(extract, "grade int, ids binary").collect()))
     size = PLACES + 3 * (STEPS + 1)
     if not rows:
@@ -108,7 +117,7 @@ def train_quality_model(rated: DataFrame, sample: int = 6000, turns: int = 400,
         return _fit(grades[rows], (np.cumsum(rows) - 1)[owner[used]], flat[used], size, turns, penalty, row_weights[rows])
 
     apart = np.random.default_rng(5).random(len(ids)) < 0.2
-    if len(set(grades[apart])) == len(counts) > 1 and len(set(grades[~apart])) == len(counts):
+    if set(grades[apart]) == set(grades[~apart]) == set(grades) and len(set(grades)) > 1:
         trial = fit(~apart)
         score = np.bincount(owner, trial.weights[flat], minlength=len(ids))[apart]
         limit = _limit(grades[apart], 1 / (1 + np.exp(np.clip(trial.thresholds[-1] - score, -30, 30))))

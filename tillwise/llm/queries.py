@@ -81,7 +81,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     rated = labels.where(~held_out()).select("doc_id", grade.alias("grade")).where("grade is not null")
-    model = quality.train_quality_model(docs.select("doc_id", "text").join(rated, "doc_id"))
+    drawn, counts = quality.draw_rated(rated)  # before the join, so that no text is shuffled
+    model = quality.train_quality_model(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), counts)
     return quality.grade_documents(docs, model).withColumn("kept", F.col("tail_probability") >= model.limit)
 
 
