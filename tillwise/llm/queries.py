@@ -19,6 +19,7 @@ from tillwise.llm.language_id import identify_languages, train_language_model
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.near_duplicates import near_duplicate_groups
 from tillwise.llm.page_text import main_text
+from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.token_files import read_token_files, write_token_files
 from tillwise.session import new_work_dir
 from tillwise.sources.tables import table_path
@@ -27,6 +28,7 @@ FOLDS = 5
 DOCUMENT_END = 1
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+CONTEXT_TOKENS = 1024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +105,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether they fit into a context of CONTEXT_TOKENS."""
+    counts = count_tokens(_table(spark, data_dir, "documents"), vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
