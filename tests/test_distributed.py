@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -83,7 +84,7 @@ def _write_chunk(spark, chunk, folder, i):
 
 def _batch_result(spark, name):
     lines = metrics.stream_lines(stream.decode_transactions(tables.stream_records(spark, sf_dir("0.001"))))
-    return metrics.ALL_METRICS[name](lines)
+    return metrics.ALL_METRICS[name].of(lines)
 
 
 def _same(a, b):
@@ -125,11 +126,11 @@ def test_failing_table_stops_the_live_job(spark, tmp_path):
     os.makedirs(source)
     _write_chunk(spark, _record_chunks(spark, 20)[0], source, 0)
 
-    def broken(lines):
-        return metrics.hourly_trends(lines).withColumn("Hour", F.when(
+    def broken(rows):
+        return rows.withColumn("Hour", F.when(
             F.col("HourlyTransactions") > 0, F.raise_error(F.lit("disk full")).cast("int")))
 
-    tables_kept = {"good": metrics.hourly_trends, "bad": broken}
+    tables_kept = {"good": metrics.HOURLY_TRENDS, "bad": replace(metrics.HOURLY_TRENDS, finish=broken)}
     with pytest.raises(Exception, match="disk full"):
         live.keep_tables(stream.read_transaction_stream(spark, source), str(tmp_path / "out"), tables_kept, "1 second")
 
@@ -196,7 +197,7 @@ def test_late_line_counts_and_cleared_alert_disappears(spark, tmp_path):
     alerts = live.run_all_alerts(stream.read_transaction_stream(spark, source), out)
 
     def price_alerts():
-        return [r for r in live.read_table(spark, alerts).collect() if r.AlertType == "PRICE_ANOMALY"]
+        return [r for r in live.read_alerts(spark, alerts).collect() if r.AlertType == "PRICE_ANOMALY"]
 
     assert [r.CurrentAvgPrice for r in price_alerts()] == [16.0]
     # a day later another line of that time arrives, and 28 is no longer far from the mean

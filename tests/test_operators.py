@@ -231,20 +231,20 @@ def test_alert_thresholds(spark):
     t0 = dt.datetime(2024, 12, 10, 10, 1)
     two = [("p", "P", "c", "UK", 4, 1.0, 4.0, t0)] * 2
     three = [("q", "Q", "c", "UK", 4, 1.0, 4.0, t0)] * 3
-    hd = {r.StockCode: r for r in alerts.high_demand_alerts(_lines(spark, two + three), 2.5, t0).collect()}
+    hd = {r.StockCode: r for r in alerts.high_demand_alerts(2.5, t0).of(_lines(spark, two + three)).collect()}
     assert set(hd) == {"q"} and hd["q"].DemandIncreasePct == 2.0
     rate = [("r", "R", "c", "UK", 50, 1.0, 50.0, t0), ("s", "S", "c", "UK", 51, 1.0, 51.0, t0)]
-    assert [r.StockCode for r in alerts.high_sell_rate(_lines(spark, rate), 100.0, t0).collect()] == ["s"]
+    assert [r.StockCode for r in alerts.high_sell_rate(100.0, t0).of(_lines(spark, rate)).collect()] == ["s"]
     stock = spark.createDataFrame([("u", 479), ("v", 480)], "StockCode string, CurrentStock long")
     ten = [("u", "U", "c", "UK", 10, 1.0, 10.0, t0), ("v", "V", "c", "UK", 10, 1.0, 10.0, t0)]
-    assert [r.StockCode for r in alerts.stock_out_risk(_lines(spark, ten), stock, 24.0, t0).collect()] == ["u"]
+    assert [r.StockCode for r in alerts.stock_out_risk(stock, 24.0, t0).of(_lines(spark, ten)).collect()] == ["u"]
     prices = [("w", "W", "c", "UK", 1, 10.0, 10.0, t0), ("w", "W", "c", "UK", 1, 30.0, 30.0, t0),
               ("x", "X", "c", "UK", 1, 10.0, 10.0, t0), ("x", "X", "c", "UK", 1, 31.0, 31.0, t0)]
-    assert [r.StockCode for r in alerts.price_anomalies(_lines(spark, prices), 1.5, t0).collect()] == ["x"]
+    assert [r.StockCode for r in alerts.price_anomalies(1.5, t0).of(_lines(spark, prices)).collect()] == ["x"]
     many = [("i", "I", "m", "UK", 1, 1.0, 1.0, t0)] * 51
     big = [("i", "I", "b", "UK", 10001, 1.0, 10001.0, t0)]
     spike = [("i", "I", "s", "UK", 1, 1.0, 1.0, t0)] * 5 + [("i", "I", "s", "UK", 1, 100.0, 100.0, t0)]
-    sus = sorted(r.CustomerID for r in alerts.suspicious_activity(_lines(spark, many + big + spike)).collect())
+    sus = sorted(r.CustomerID for r in alerts.suspicious_activity().of(_lines(spark, many + big + spike)).collect())
     assert sus == ["b", "m", "s"]
 
 
@@ -288,12 +288,34 @@ def test_related_rules_match_whole_items(spark):
     assert sorted(r.rule_id for r in related_rules(rules, "2242", "substring").collect()) == ["r1", "r2"]
 
 
+def test_merged_parts_equal_the_lines(spark):
+    """Made-up lines in three batches, with nulls, in every table and alert check."""
+    from tillwise.operators import alerts, metrics
+    t0 = dt.datetime(2024, 12, 10, 10, 0)
+    rows = [(p, None if i % 7 == 0 else "P", None if i % 5 == 0 else f"c{i % 4}", "UK" if i % 3 else None,
+             None if i % 11 == 0 else i % 9, 1.0 + i % 13, float(i % 17), t0 + dt.timedelta(seconds=i * 97 % 9000))
+            for i, p in enumerate("abcd" * 100)]
+    lines = _lines(spark, rows).withColumn("batch", F.hash("*") % 3)
+    checks = metrics.ALL_METRICS | {"live": metrics.LIVE_REVENUE, "products": metrics.LIVE_PRODUCTS,
+                                    "customers": metrics.LIVE_CUSTOMER_ACTIVITY,
+                                    "inventory": alerts.live_inventory_alerts(2.5, t0)} | alerts.all_alerts(None, t0)
+    for name, table in checks.items():
+        one, *others = [table.parts(lines.where(F.col("batch") == b)) for b in (-2, -1, 0, 1, 2)]
+        for other in others:
+            one = table.merge(one.unionByName(other))
+
+        def rounded(df):
+            return sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
+
+        assert rounded(table.total(one)) == rounded(table.of(lines)), name
+
+
 def test_non_overlapping_windows_count_each_line_once(spark):
     from tillwise.operators import metrics
     from tillwise.operators.live_reports import revenue_kpis
     t0 = dt.datetime(2024, 12, 10, 10, 1)
     lines = _lines(spark, [("p", "P", "c", "UK", 1, 10.0, 10.0, t0), ("p", "P", "d", "UK", 1, 5.0, 5.0, t0)])
-    windows = metrics.live_revenue(lines, exact=True)
+    windows = metrics.LIVE_REVENUE.of(lines)
     assert revenue_kpis(windows).first().total_revenue == 75.0  # each line sits in five sliding windows
     assert revenue_kpis(windows, non_overlapping_only=True).first().total_revenue == 15.0
 

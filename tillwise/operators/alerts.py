@@ -7,14 +7,15 @@ All comparisons are strict.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.functions.columns import safe_ratio
-from tillwise.operators.metrics import windowed
+from tillwise.operators import windows as W
+from tillwise.operators.windows import WindowTable
 
 DEFAULT_THRESHOLDS = {
     "demand_multiplier": 2.5,
@@ -26,7 +27,7 @@ DEFAULT_THRESHOLDS = {
     "stock_hours": 24.0,
 }
 
-ALERT_KEY = ["AlertType", "WindowStart", "StockCode", "Description", "CustomerID", "Country"]
+PRODUCT = ("StockCode", "Description")
 
 
 def _clock(alert_time) -> Column:
@@ -37,118 +38,103 @@ def _clock(alert_time) -> Column:
     return F.lit(alert_time).cast("timestamp")
 
 
-def live_inventory_alerts(lines: DataFrame, threshold: float = 3.0, alert_time=None,
-                          length: str = "15 minutes", slide: str = "5 minutes",
-                          watermark: str = "15 minutes") -> DataFrame:
+def live_inventory_alerts(threshold: float = 3.0, alert_time=None) -> WindowTable:
     """Units in a sliding window above ``threshold`` times the mean line quantity.
 
     For positive quantities this fires when a window has more than
     ``threshold`` lines of the product.
     """
-    agg = windowed(lines, ["StockCode", "Description"], length, slide, watermark, [
-        F.sum("Quantity").cast("long").alias("TotalQuantity"),
-        F.avg("Quantity").alias("AvgQuantity")])
-    hit = agg.filter(F.col("TotalQuantity") > F.col("AvgQuantity") * threshold)
-    return hit.select("WindowStart", "WindowEnd", "StockCode", "Description", "TotalQuantity", "AvgQuantity",
-                      F.lit("HIGH_DEMAND_ALERT").alias("AlertType"), _clock(alert_time).alias("AlertTime"))
+    def hits(rows: DataFrame) -> DataFrame:
+        return (rows.filter(F.col("TotalQuantity") > F.col("AvgQuantity") * threshold)
+                .withColumns({"AlertType": F.lit("HIGH_DEMAND_ALERT"), "AlertTime": _clock(alert_time)}))
 
+    return WindowTable(PRODUCT, "15 minutes", slide="5 minutes", watermark="15 minutes", finish=hits, measures=lambda: {
+        "TotalQuantity": W.total("Quantity"), "AvgQuantity": W.mean("Quantity")})
 
-def high_demand_alerts(lines: DataFrame, threshold: float = 2.5, alert_time=None,
-                       length: str = "15 minutes", slide: str = "5 minutes",
-                       watermark: str = "20 minutes") -> DataFrame:
+
+def high_demand_alerts(threshold: float = 2.5, alert_time=None) -> WindowTable:
     """High demand per product with the (line-count based) demand increase."""
-    agg = windowed(lines, ["StockCode", "Description"], length, slide, watermark, [
-        F.sum("Quantity").cast("long").alias("CurrentQuantity"),
-        F.avg("Quantity").alias("AvgQuantity"),
-        F.count(F.lit(1)).alias("CurrentTransactions")])
-    hit = agg.filter(F.col("CurrentQuantity") > F.col("AvgQuantity") * threshold)
-    return hit.select(
-        "WindowStart", "WindowEnd", "StockCode", "Description", "CurrentQuantity", "AvgQuantity",
-        "CurrentTransactions", F.lit("HIGH_DEMAND").alias("AlertType"),
-        F.lit("Product experiencing unusually high demand").alias("Message"),
-        _clock(alert_time).alias("AlertTime"),
-        (safe_ratio("CurrentQuantity", "AvgQuantity") - 1).alias("DemandIncreasePct"))
-
-
-def _sell_rate(lines: DataFrame, length: str, watermark: str) -> DataFrame:
-    hours = _hours(length)
-    agg = windowed(lines, ["StockCode", "Description"], length, None, watermark, [
-        F.sum("Quantity").cast("long").alias("SoldQuantity")])
-    return agg.withColumn("HourlySellRate", F.col("SoldQuantity") / hours)
-
-
-def _hours(length: str) -> float:
-    value, unit = length.split()
-    scale = {"minute": 1 / 60, "minutes": 1 / 60, "hour": 1.0, "hours": 1.0}[unit]
-    return float(value) * scale
-
-
-def stock_out_risk(lines: DataFrame, stock: DataFrame, max_hours: float = 24.0, alert_time=None,
-                   length: str = "30 minutes", watermark: str = "30 minutes") -> DataFrame:
+    def hits(rows: DataFrame) -> DataFrame:
+        return (rows.filter(F.col("CurrentQuantity") > F.col("AvgQuantity") * threshold)
+                .withColumns({"AlertType": F.lit("HIGH_DEMAND"),
+                              "Message": F.lit("Product experiencing unusually high demand"),
+                              "AlertTime": _clock(alert_time),
+                              "DemandIncreasePct": safe_ratio("CurrentQuantity", "AvgQuantity") - 1}))
+
+    return WindowTable(PRODUCT, "15 minutes", slide="5 minutes", watermark="20 minutes", finish=hits, measures=lambda: {
+        "CurrentQuantity": W.total("Quantity"), "AvgQuantity": W.mean("Quantity"), "CurrentTransactions": W.lines()})
+
+
+def _sell_rate(finish: Callable[[DataFrame], DataFrame], length: str = "30 minutes") -> WindowTable:
+    """Units sold per product, and at what rate an hour."""
+    hours = W.seconds(length) / 3600
+    return WindowTable(
+        PRODUCT, length, watermark=length, measures=lambda: {"SoldQuantity": W.total("Quantity")},
+        finish=lambda rows: finish(rows.withColumn("HourlySellRate", F.col("SoldQuantity") / hours)))
+
+
+def stock_out_risk(stock: DataFrame, max_hours: float = 24.0, alert_time=None) -> WindowTable:
     """Products whose current sell rate would empty the counted stock within ``max_hours``.
 
     Products without a stock row are left out.
     """
-    rate = _sell_rate(lines, length, watermark)
-    joined = rate.join(stock.select("StockCode", "CurrentStock"), "StockCode")
-    joined = joined.withColumn("HoursToStockOut", safe_ratio("CurrentStock", "HourlySellRate"))
-    hit = joined.filter(F.col("HoursToStockOut") < max_hours)
-    return hit.select("WindowStart", "StockCode", "Description", "SoldQuantity", "HourlySellRate",
-                      "CurrentStock", "HoursToStockOut", F.lit("STOCK_OUT_RISK").alias("AlertType"),
-                      _clock(alert_time).alias("AlertTime"))
+    def hits(rate: DataFrame) -> DataFrame:
+        joined = rate.join(stock.select("StockCode", "CurrentStock"), "StockCode")
+        joined = joined.withColumn("HoursToStockOut", safe_ratio("CurrentStock", "HourlySellRate"))
+        return joined.filter(F.col("HoursToStockOut") < max_hours).select(
+            "WindowStart", "StockCode", "Description", "SoldQuantity", "HourlySellRate", "CurrentStock",
+            "HoursToStockOut", F.lit("STOCK_OUT_RISK").alias("AlertType"), _clock(alert_time).alias("AlertTime"))
+
+    return _sell_rate(hits)
 
 
-def high_sell_rate(lines: DataFrame, max_rate: float = 100.0, alert_time=None,
-                   length: str = "30 minutes", watermark: str = "30 minutes") -> DataFrame:
+def high_sell_rate(max_rate: float = 100.0, alert_time=None) -> WindowTable:
     """Without stock data: products selling more than ``max_rate`` units an hour."""
-    rate = _sell_rate(lines, length, watermark)
-    hit = rate.filter(F.col("HourlySellRate") > max_rate)
-    return hit.select("WindowStart", "StockCode", "Description", "HourlySellRate",
-                      F.lit("HIGH_SELL_RATE").alias("AlertType"),
-                      F.lit("Product selling at high rate - check inventory").alias("Message"),
-                      _clock(alert_time).alias("AlertTime"))
+    def hits(rate: DataFrame) -> DataFrame:
+        return rate.filter(F.col("HourlySellRate") > max_rate).select(
+            "WindowStart", "StockCode", "Description", "HourlySellRate", F.lit("HIGH_SELL_RATE").alias("AlertType"),
+            F.lit("Product selling at high rate - check inventory").alias("Message"),
+            _clock(alert_time).alias("AlertTime"))
 
+    return _sell_rate(hits)
 
-def price_anomalies(lines: DataFrame, ratio: float = 1.5, alert_time=None,
-                    length: str = "20 minutes", watermark: str = "30 minutes") -> DataFrame:
+
+def price_anomalies(ratio: float = 1.5, alert_time=None) -> WindowTable:
     """Prices in a window far from the window's mean price (above t x mean or below (2 - t) x mean)."""
-    agg = windowed(lines, ["StockCode", "Description"], length, None, watermark, [
-        F.avg("UnitPrice").alias("CurrentAvgPrice"),
-        F.min("UnitPrice").alias("MinPrice"), F.max("UnitPrice").alias("MaxPrice")])
-    hit = agg.filter((F.col("MaxPrice") > F.col("CurrentAvgPrice") * ratio)
-                     | (F.col("MinPrice") < F.col("CurrentAvgPrice") * (2 - ratio)))
-    return hit.select("WindowStart", "StockCode", "Description", "CurrentAvgPrice", "MinPrice", "MaxPrice",
-                      F.lit("PRICE_ANOMALY").alias("AlertType"),
-                      F.lit("Unusual price variation detected").alias("Message"),
-                      _clock(alert_time).alias("AlertTime"))
-
-
-def suspicious_activity(lines: DataFrame, max_line_ratio: float = 5.0, max_lines: int = 50,
-                        max_spend: float = 10000.0, alert_time=None, length: str = "1 hour",
-                        watermark: str = "1 hour") -> DataFrame:
+    def hits(rows: DataFrame) -> DataFrame:
+        far = ((F.col("MaxPrice") > F.col("CurrentAvgPrice") * ratio)
+               | (F.col("MinPrice") < F.col("CurrentAvgPrice") * (2 - ratio)))
+        return rows.filter(far).drop("WindowEnd").withColumns({
+            "AlertType": F.lit("PRICE_ANOMALY"), "Message": F.lit("Unusual price variation detected"),
+            "AlertTime": _clock(alert_time)})
+
+    return WindowTable(PRODUCT, "20 minutes", watermark="30 minutes", finish=hits, measures=lambda: {
+        "CurrentAvgPrice": W.mean("UnitPrice"), "MinPrice": W.least("UnitPrice"), "MaxPrice": W.most("UnitPrice")})
+
+
+def suspicious_activity(max_line_ratio: float = 5.0, max_lines: int = 50, max_spend: float = 10000.0,
+                        alert_time=None) -> WindowTable:
     """Customers with an outsized line, too many lines or very high spend in an hour."""
-    agg = windowed(lines, ["CustomerID", "Country"], length, None, watermark, [
-        F.sum("TotalAmount").alias("HourlySpend"),
-        F.count(F.lit(1)).alias("HourlyTransactions"),
-        F.max("TotalAmount").alias("MaxTransaction"),
-        F.avg("TotalAmount").alias("_mean")])
-    hit = agg.filter((F.col("MaxTransaction") > max_line_ratio * F.col("_mean"))
-                     | (F.col("HourlyTransactions") > max_lines) | (F.col("HourlySpend") > max_spend))
-    return hit.select("WindowStart", "CustomerID", "Country", "HourlySpend", "HourlyTransactions",
-                      "MaxTransaction", F.lit("SUSPICIOUS_ACTIVITY").alias("AlertType"),
-                      F.lit("Unusual customer activity detected").alias("Message"),
-                      _clock(alert_time).alias("AlertTime"))
-
-
-def all_alerts(lines: DataFrame, thresholds: Mapping[str, float] | None = None,
-               alert_time=None) -> dict[str, DataFrame]:
+    def hits(rows: DataFrame) -> DataFrame:
+        unusual = ((F.col("MaxTransaction") > max_line_ratio * F.col("_mean"))
+                   | (F.col("HourlyTransactions") > max_lines) | (F.col("HourlySpend") > max_spend))
+        return rows.filter(unusual).drop("WindowEnd", "_mean").withColumns({
+            "AlertType": F.lit("SUSPICIOUS_ACTIVITY"), "Message": F.lit("Unusual customer activity detected"),
+            "AlertTime": _clock(alert_time)})
+
+    return WindowTable(("CustomerID", "Country"), "1 hour", watermark="1 hour", finish=hits, measures=lambda: {
+        "HourlySpend": W.total("TotalAmount"), "HourlyTransactions": W.lines(),
+        "MaxTransaction": W.most("TotalAmount"), "_mean": W.mean("TotalAmount")})
+
+
+def all_alerts(thresholds: Mapping[str, float] | None = None, alert_time=None) -> dict[str, WindowTable]:
     """The four live checks with one threshold set, by name."""
     t = dict(DEFAULT_THRESHOLDS) | dict(thresholds or {})
     return {
-        "high_demand": high_demand_alerts(lines, t["demand_multiplier"], alert_time),
-        "high_sell_rate": high_sell_rate(lines, t["sell_rate_per_hour"], alert_time),
-        "price_anomalies": price_anomalies(lines, t["price_ratio"], alert_time),
-        "suspicious_activity": suspicious_activity(lines, t["max_line_ratio"], int(t["max_lines_per_hour"]),
+        "high_demand": high_demand_alerts(t["demand_multiplier"], alert_time),
+        "high_sell_rate": high_sell_rate(t["sell_rate_per_hour"], alert_time),
+        "price_anomalies": price_anomalies(t["price_ratio"], alert_time),
+        "suspicious_activity": suspicious_activity(t["max_line_ratio"], int(t["max_lines_per_hour"]),
                                                    t["max_spend_per_hour"], alert_time),
     }
 

@@ -1,16 +1,16 @@
 """Event-time window metrics over transaction lines.
 
-Windows are half-open and aligned to multiples of
-the slide from the epoch; a line lands in every window that contains it.
 Counts are of lines, not invoices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import safe_ratio
+from tillwise.operators import windows as W
+from tillwise.operators.windows import WindowTable
 
 
 def stream_lines(decoded: DataFrame) -> DataFrame:
@@ -18,124 +18,82 @@ def stream_lines(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("EventTime").isNotNull())
 
 
-def windowed(lines: DataFrame, keys: list[str], length: str, slide: str | None,
-             watermark: str | None, aggs: list[Column]) -> DataFrame:
-    """Watermarked window aggregate with WindowStart / WindowEnd first."""
-    src = lines.withWatermark("EventTime", watermark) if watermark else lines
-    win = F.window("EventTime", length, slide) if slide else F.window("EventTime", length)
-    out = src.groupBy(win.alias("window"), *keys).agg(*aggs)
-    return out.select(F.col("window.start").alias("WindowStart"), F.col("window.end").alias("WindowEnd"),
-                      *keys, *[c for c in out.columns if c not in ("window", *keys)])
-
-
-def distinct_count(c: str) -> Column:
-    return F.count_distinct(c)
-
-
-def live_revenue(lines: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
-                 watermark: str = "10 minutes", exact: bool = False, rsd: float = 0.02) -> DataFrame:
-    """Revenue, lines and (approximate by default) distinct customers per country.
-
-    The HyperLogLog++ sketch uses a 2% relative standard deviation (4096 registers per
-    group), which keeps counts within 10% of exact ones even in the tails.
-    """
-    customers = distinct_count("CustomerID") if exact else F.approx_count_distinct("CustomerID", rsd)
-    return windowed(lines, ["Country"], length, slide, watermark, [
-        F.sum("TotalAmount").alias("TotalRevenue"),
-        F.count(F.lit(1)).alias("TransactionCount"),
-        customers.cast("long").alias("UniqueCustomers")])
-
-
-def live_products(lines: DataFrame, length: str = "10 minutes", slide: str = "2 minutes",
-                  watermark: str = "10 minutes") -> DataFrame:
-    """Units, revenue and lines per product and description; no ranking."""
-    return windowed(lines, ["StockCode", "Description"], length, slide, watermark, [
-        F.sum("Quantity").cast("long").alias("TotalQuantity"),
-        F.sum("TotalAmount").alias("TotalRevenue"),
-        F.count(F.lit(1)).alias("TransactionCount")])
-
-
-def live_customer_activity(lines: DataFrame, length: str = "5 minutes",
-                           watermark: str = "10 minutes") -> DataFrame:
-    return windowed(lines, ["CustomerID"], length, None, watermark, [
-        F.sum("TotalAmount").alias("CustomerSpend"),
-        F.count(F.lit(1)).alias("TransactionCount")])
-
-
-def revenue_metrics(lines: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
-                    watermark: str = "10 minutes") -> DataFrame:
-    """Country revenue metrics with exact distinct customers."""
-    out = windowed(lines, ["Country"], length, slide, watermark, [
-        F.sum("TotalAmount").alias("TotalRevenue"),
-        F.count(F.lit(1)).alias("TransactionCount"),
-        distinct_count("CustomerID").alias("UniqueCustomers"),
-        F.avg("TotalAmount").alias("AvgOrderValue"),
-        F.sum("Quantity").cast("long").alias("TotalQuantity")])
-    return out.withColumn("RevenuePerCustomer", safe_ratio("TotalRevenue", "UniqueCustomers"))
-
-
-def product_metrics(lines: DataFrame, length: str = "10 minutes", slide: str = "2 minutes",
-                    watermark: str = "15 minutes") -> DataFrame:
-    out = windowed(lines, ["StockCode", "Description"], length, slide, watermark, [
-        F.sum("Quantity").cast("long").alias("TotalQuantity"),
-        F.sum("TotalAmount").alias("TotalRevenue"),
-        F.count(F.lit(1)).alias("TransactionCount"),
-        F.avg("UnitPrice").alias("AvgPrice"),
-        distinct_count("CustomerID").alias("UniqueCustomers")])
-    return out.withColumn("RevenuePerTransaction", safe_ratio("TotalRevenue", "TransactionCount"))
-
-
-def customer_metrics(lines: DataFrame, length: str = "15 minutes", slide: str = "5 minutes",
-                     watermark: str = "20 minutes") -> DataFrame:
-    return windowed(lines, ["CustomerID", "Country"], length, slide, watermark, [
-        F.sum("TotalAmount").alias("CustomerSpend"),
-        F.count(F.lit(1)).alias("TransactionCount"),
-        F.sum("Quantity").cast("long").alias("TotalItems"),
-        distinct_count("StockCode").alias("UniqueProducts"),
-        F.avg("TotalAmount").alias("AvgTransactionValue")])
-
-
-def hourly_trends(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Revenue, lines and distinct customers per clock hour (with a watermark, so state expires)."""
-    out = windowed(lines, [], "1 hour", None, watermark, [
-        F.sum("TotalAmount").alias("HourlyRevenue"),
-        F.count(F.lit(1)).alias("HourlyTransactions"),
-        distinct_count("CustomerID").alias("HourlyCustomers")])
-    return out.select("WindowStart", "WindowEnd", F.hour("WindowStart").alias("Hour"),
-                      "HourlyRevenue", "HourlyTransactions", "HourlyCustomers")
-
-
-def country_metrics(lines: DataFrame, length: str = "10 minutes", watermark: str = "15 minutes") -> DataFrame:
-    out = windowed(lines, ["Country"], length, None, watermark, [
-        F.sum("TotalAmount").alias("CountryRevenue"),
-        F.count(F.lit(1)).alias("CountryTransactions"),
-        distinct_count("CustomerID").alias("CountryCustomers"),
-        distinct_count("StockCode").alias("UniqueProducts"),
-        F.avg("TotalAmount").alias("AvgOrderValue")])
-    return out.withColumn("RevenuePerCustomer", safe_ratio("CountryRevenue", "CountryCustomers"))
-
-
-# Keys of each metric table (window start plus the grouping columns).
-METRIC_KEYS = {
-    "live_revenue": ["WindowStart", "Country"],
-    "live_products": ["WindowStart", "StockCode", "Description"],
-    "live_customer_activity": ["WindowStart", "CustomerID"],
-    "revenue_metrics": ["WindowStart", "Country"],
-    "product_metrics": ["WindowStart", "StockCode", "Description"],
-    "customer_metrics": ["WindowStart", "CustomerID", "Country"],
-    "hourly_trends": ["WindowStart"],
-    "country_metrics": ["WindowStart", "Country"],
-}
+#: Revenue, lines and about how many distinct customers per country.
+LIVE_REVENUE = WindowTable(
+    ("Country",), "5 minutes", slide="1 minute", watermark="10 minutes",
+    measures=lambda: {
+        "TotalRevenue": W.total("TotalAmount"),
+        "TransactionCount": W.lines(),
+        "UniqueCustomers": W.about_distinct("CustomerID")})
+
+#: Units, revenue and lines per product and description; no ranking.
+LIVE_PRODUCTS = WindowTable(
+    ("StockCode", "Description"), "10 minutes", slide="2 minutes", watermark="10 minutes",
+    measures=lambda: {
+        "TotalQuantity": W.total("Quantity"),
+        "TotalRevenue": W.total("TotalAmount"),
+        "TransactionCount": W.lines()})
+
+LIVE_CUSTOMER_ACTIVITY = WindowTable(
+    ("CustomerID",), "5 minutes", watermark="10 minutes",
+    measures=lambda: {
+        "CustomerSpend": W.total("TotalAmount"),
+        "TransactionCount": W.lines()})
+
+#: Country revenue metrics with exact distinct customers.
+REVENUE_METRICS = WindowTable(
+    ("Country",), "5 minutes", slide="1 minute", watermark="10 minutes",
+    measures=lambda: {
+        "TotalRevenue": W.total("TotalAmount"),
+        "TransactionCount": W.lines(),
+        "UniqueCustomers": W.distinct("CustomerID"),
+        "AvgOrderValue": W.mean("TotalAmount"),
+        "TotalQuantity": W.total("Quantity")},
+    finish=lambda rows: rows.withColumn("RevenuePerCustomer", safe_ratio("TotalRevenue", "UniqueCustomers")))
+
+PRODUCT_METRICS = WindowTable(
+    ("StockCode", "Description"), "10 minutes", slide="2 minutes", watermark="15 minutes",
+    measures=lambda: {
+        "TotalQuantity": W.total("Quantity"),
+        "TotalRevenue": W.total("TotalAmount"),
+        "TransactionCount": W.lines(),
+        "AvgPrice": W.mean("UnitPrice"),
+        "UniqueCustomers": W.distinct("CustomerID")},
+    finish=lambda rows: rows.withColumn("RevenuePerTransaction", safe_ratio("TotalRevenue", "TransactionCount")))
+
+CUSTOMER_METRICS = WindowTable(
+    ("CustomerID", "Country"), "15 minutes", slide="5 minutes", watermark="20 minutes",
+    measures=lambda: {
+        "CustomerSpend": W.total("TotalAmount"),
+        "TransactionCount": W.lines(),
+        "TotalItems": W.total("Quantity"),
+        "UniqueProducts": W.distinct("StockCode"),
+        "AvgTransactionValue": W.mean("TotalAmount")})
+
+#: Revenue, lines and distinct customers per clock hour.
+HOURLY_TRENDS = WindowTable(
+    (), "1 hour", watermark="1 hour",
+    measures=lambda: {
+        "HourlyRevenue": W.total("TotalAmount"),
+        "HourlyTransactions": W.lines(),
+        "HourlyCustomers": W.distinct("CustomerID")},
+    finish=lambda rows: rows.select("WindowStart", "WindowEnd", F.hour("WindowStart").alias("Hour"),
+                                    "HourlyRevenue", "HourlyTransactions", "HourlyCustomers"))
+
+COUNTRY_METRICS = WindowTable(
+    ("Country",), "10 minutes", watermark="15 minutes",
+    measures=lambda: {
+        "CountryRevenue": W.total("TotalAmount"),
+        "CountryTransactions": W.lines(),
+        "CountryCustomers": W.distinct("CustomerID"),
+        "UniqueProducts": W.distinct("StockCode"),
+        "AvgOrderValue": W.mean("TotalAmount")},
+    finish=lambda rows: rows.withColumn("RevenuePerCustomer", safe_ratio("CountryRevenue", "CountryCustomers")))
 
 ALL_METRICS = {
-    "revenue_metrics": revenue_metrics,
-    "product_metrics": product_metrics,
-    "customer_metrics": customer_metrics,
-    "hourly_trends": hourly_trends,
-    "country_metrics": country_metrics,
+    "revenue_metrics": REVENUE_METRICS,
+    "product_metrics": PRODUCT_METRICS,
+    "customer_metrics": CUSTOMER_METRICS,
+    "hourly_trends": HOURLY_TRENDS,
+    "country_metrics": COUNTRY_METRICS,
 }
-
-
-def all_metrics(lines: DataFrame) -> dict[str, DataFrame]:
-    """The five metric tables from one stream of lines, by name."""
-    return {name: fn(lines) for name, fn in ALL_METRICS.items()}

@@ -457,35 +457,35 @@ def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.live_revenue(_stream_lines(spark, data_dir))
+    return metrics.LIVE_REVENUE.of(_stream_lines(spark, data_dir))
 
 
 def live_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.live_products(_stream_lines(spark, data_dir))
+    return metrics.LIVE_PRODUCTS.of(_stream_lines(spark, data_dir))
 
 
 def live_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.live_customer_activity(_stream_lines(spark, data_dir))
+    return metrics.LIVE_CUSTOMER_ACTIVITY.of(_stream_lines(spark, data_dir))
 
 
 def revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.revenue_metrics(_stream_lines(spark, data_dir))
+    return metrics.REVENUE_METRICS.of(_stream_lines(spark, data_dir))
 
 
 def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.product_metrics(_stream_lines(spark, data_dir))
+    return metrics.PRODUCT_METRICS.of(_stream_lines(spark, data_dir))
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.customer_metrics(_stream_lines(spark, data_dir))
+    return metrics.CUSTOMER_METRICS.of(_stream_lines(spark, data_dir))
 
 
 def hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.hourly_trends(_stream_lines(spark, data_dir))
+    return metrics.HOURLY_TRENDS.of(_stream_lines(spark, data_dir))
 
 
 def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.country_metrics(_stream_lines(spark, data_dir))
+    return metrics.COUNTRY_METRICS.of(_stream_lines(spark, data_dir))
 
 
 def all_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,38 +512,38 @@ def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.live_inventory_alerts(_stream_lines(spark, data_dir), threshold=2.5)
+    return alerts.live_inventory_alerts(threshold=2.5).of(_stream_lines(spark, data_dir))
 
 
 def high_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.high_demand_alerts(_stream_lines(spark, data_dir), 2.5)
+    return alerts.high_demand_alerts(2.5).of(_stream_lines(spark, data_dir))
 
 
 def stock_out_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.stock_out_risk(_stream_lines(spark, data_dir), tables.stock_levels(spark, data_dir), 24.0)
+    return alerts.stock_out_risk(tables.stock_levels(spark, data_dir), 24.0).of(_stream_lines(spark, data_dir))
 
 
 def high_sell_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.high_sell_rate(_stream_lines(spark, data_dir), 100.0)
+    return alerts.high_sell_rate(100.0).of(_stream_lines(spark, data_dir))
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.price_anomalies(_stream_lines(spark, data_dir), 1.5)
+    return alerts.price_anomalies(1.5).of(_stream_lines(spark, data_dir))
 
 
 def suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.suspicious_activity(_stream_lines(spark, data_dir), 5.0, 50, 10000.0)
+    return alerts.suspicious_activity(5.0, 50, 10000.0).of(_stream_lines(spark, data_dir))
 
 
 def _alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts table computed over the whole feed as a batch."""
-    return alerts.stacked_alerts(alerts.all_alerts(_stream_lines(spark, data_dir)))
+    lines = _stream_lines(spark, data_dir)
+    return alerts.stacked_alerts({name: check.of(lines) for name, check in alerts.all_alerts().items()})
 
 
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "alerts")
-    path = live.run_all_alerts(_records_stream(spark, data_dir), out)
-    return live.read_table(spark, path)
+    return live.read_alerts(spark, live.run_all_alerts(_records_stream(spark, data_dir), out))
 
 
 def alerts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,44 +1,57 @@
-"""Live tables: one decoded transaction stream feeding several windowed tables.
+"""Live tables: one decoded transaction stream feeding several window tables.
 
-One streaming query reads the feed.  Each micro-batch is decoded once and its
-lines are stored by event hour.  Every hour that gets new lines, however late, is
-then computed anew from all stored lines, and its windows replace the earlier
-ones.  So the tables equal a batch run over the same records, whatever the
+The feed is decoded once and its lines are stored.  Each table follows them with
+a streaming query and a checkpoint of its own.  Per micro-batch it reduces the
+new lines to parts, merges those with the stored parts of the same time, and
+computes the windows that changed; earlier lines are not read again.  Lines count however late they
+come, so a table equals a batch run over the same records, whatever the
 micro-batches were, and an alert that no longer holds disappears.
 
-A batch writes only folders of its own number, so a replayed batch changes
-nothing.  If any table can't be written the query fails and the call raises.
+A table's folder holds ``parts`` and ``rows`` by micro-batch, and an ``index``
+that names, for each stretch of time, the micro-batch whose parts and rows
+count.  A micro-batch writes only folders of its own number and then the index,
+so a replayed one changes nothing.  If a table can't be written, all queries
+stop and the call raises.
 ``trigger='availableNow'`` processes what is available and stops;
-``trigger='<n> seconds'`` keeps the query running.
+``trigger='<n> seconds'`` keeps the queries running.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import alerts as A
 from tillwise.operators import metrics as M
+from tillwise.operators.windows import WindowTable, seconds
 from tillwise.sources.stream import decode_transactions, message_id
 
-Table = Callable[[DataFrame], DataFrame]
+INDEX = "stretch long, parts long, rows long, batch long"
 
-HOUR = "yyyyMMddHH"
-LINES, HOURS = "_lines", "_hours"
 
+def _trigger(trigger: str) -> dict:
+    return {"availableNow": True} if trigger == "availableNow" else {"processingTime": trigger}
 
-def _start(records: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, trigger: str):
-    """Run ``store`` on each micro-batch; returns when the query ends and raises if it fails."""
-    timing = {"availableNow": True} if trigger == "availableNow" else {"processingTime": trigger}
-    query = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(**timing).start()
+
+def _start(records: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, trigger: str) -> StreamingQuery:
+    """Start to run ``store`` on each micro-batch."""
+    return (records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def _wait(queries: list[StreamingQuery]) -> None:
+    """Return when all queries have ended; if one fails, stop the others and raise."""
     try:
-        query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def decode_to_table(records: DataFrame, out_dir: str, trigger: str = "availableNow") -> str:
@@ -46,63 +59,103 @@ def decode_to_table(records: DataFrame, out_dir: str, trigger: str = "availableN
     path = f"{out_dir}/decoded_transactions"
     decoded = decode_transactions(records)
     records.sparkSession.createDataFrame([], decoded.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
-    _start(decoded, lambda batch, number: batch.write.mode("overwrite").parquet(f"{path}/batch_id={number}"),
-           f"{out_dir}/_checkpoints/decoded_transactions", trigger)
+    _wait([_start(decoded, lambda batch, number: batch.write.mode("overwrite").parquet(f"{path}/batch_id={number}"),
+                  f"{out_dir}/_checkpoints/decoded_transactions", trigger)])
     return path
 
 
-def _hours_around(hours: set[str], before: int, after: int) -> list[str]:
-    """The given hours and their neighbours."""
-    times = [dt.datetime.strptime(h, "%Y%m%d%H") for h in hours]
-    return sorted({(t + dt.timedelta(hours=n)).strftime("%Y%m%d%H") for t in times for n in range(-before, after + 1)})
+class _StoredTable:
+    """The folder of one live table.
 
+    Time is cut into stretches as long as a window, so a window reaches over two of them at most.
+    """
 
-def keep_tables(records: DataFrame, out_dir: str, tables: Mapping[str, Table],
+    def __init__(self, path: str, table: WindowTable, lines: DataFrame):
+        self.path, self.table, self.size = path, table, seconds(table.length)
+        spark = lines.sparkSession
+        empty = self._parts(spark.createDataFrame([], lines.schema))
+        rows = self._rows(empty)
+        self.parts_schema, self.rows_schema = empty.schema, rows.schema
+        rows.write.mode("ignore").parquet(f"{path}/rows/batch=-1")
+        spark.createDataFrame([], INDEX).write.mode("ignore").parquet(self._index(-1))
+
+    def _index(self, batch: int) -> str:
+        """Two index folders take turns, so that the last one stays until the next is complete."""
+        return f"{self.path}/index/turn={batch % 2}"
+
+    def _stretch(self, time: str) -> Column:
+        return F.floor(F.unix_timestamp(time) / self.size).alias("stretch")
+
+    def _parts(self, lines: DataFrame) -> DataFrame:
+        return self.table.parts(lines).withColumn("stretch", self._stretch("pane"))
+
+    def _rows(self, parts: DataFrame) -> DataFrame:
+        return self.table.total(parts.drop("stretch")).withColumn("stretch", self._stretch("WindowStart"))
+
+    def update(self, lines: DataFrame, batch: int) -> None:
+        """Take in new lines."""
+        spark = lines.sparkSession
+        index = spark.read.schema(INDEX).parquet(self._index(batch - 1)).collect()
+        place = {r.stretch: r.parts for r in index if r.parts is not None}
+        new = {r.stretch for r in lines.select(self._stretch("EventTime")).distinct().collect()}
+        parts, touched = self._parts(lines), {s: place[s] for s in new if s in place}
+        if touched:
+            before = _read(spark, f"{self.path}/parts", self.parts_schema, touched)
+            parts = self.table.merge(parts.unionByName(before).drop("stretch")).withColumn("stretch", self._stretch("pane"))
+        parts.write.mode("overwrite").parquet(f"{self.path}/parts/batch={batch}")
+        place |= dict.fromkeys(new, batch)
+        starts = new | ({s - 1 for s in new} if self.table.slide else set())
+        reach = starts | {s + 1 for s in starts}
+        parts = _read(spark, f"{self.path}/parts", self.parts_schema, {s: place[s] for s in reach if s in place})
+        changed = spark.createDataFrame([(s,) for s in starts], "stretch long")
+        (self._rows(parts).join(F.broadcast(changed), "stretch", "left_semi")
+         .write.mode("overwrite").parquet(f"{self.path}/rows/batch={batch}"))
+        rows = {r.stretch: r.rows for r in index} | dict.fromkeys(starts, batch)
+        spark.createDataFrame([(s, place.get(s), rows.get(s), batch) for s in rows], INDEX).coalesce(1).write.mode(
+            "overwrite").parquet(self._index(batch))
+
+
+def _read(spark: SparkSession, folder: str, schema, newest: Mapping[int, int]) -> DataFrame:
+    """The stored rows of some stretches, each from the micro-batch that wrote it last."""
+    if not newest:
+        return spark.createDataFrame([], schema)
+    wanted = F.broadcast(spark.createDataFrame(list(newest.items()), "stretch long, batch long"))
+    folders = [f"{folder}/batch={batch}" for batch in sorted(set(newest.values()))]
+    stored = spark.read.schema(f"{_ddl(schema)}, batch long").option("basePath", folder).parquet(*folders)
+    return stored.join(wanted, ["stretch", "batch"], "left_semi").select(schema.fieldNames())
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def keep_tables(records: DataFrame, out_dir: str, tables: Mapping[str, WindowTable],
                 trigger: str = "availableNow") -> dict[str, str]:
-    """Keep windowed tables up to date; returns their folders by name.
-
-    Each table is a function from lines (with ``message_id``) to rows with a
-    ``WindowStart``; windows may be up to an hour long.
-    """
+    """Keep window tables up to date; returns their folders by name."""
     spark = records.sparkSession
-
-    def lines_of(batch: DataFrame) -> DataFrame:
-        lines = M.stream_lines(decode_transactions(batch, [message_id()]))
-        return lines.withColumn("event_hour", F.date_format("EventTime", HOUR))
-
-    schema = lines_of(records).schema.add("batch_id", T.LongType())
-    for name, table in tables.items():
-        empty = table(spark.createDataFrame([], schema).drop("event_hour", "batch_id"))
-        empty.withColumn("start_hour", F.lit("")).write.mode("ignore").parquet(f"{out_dir}/{name}/batch_id=-1")
-    hours_schema = "start_hour string"
-    spark.createDataFrame([], hours_schema).write.mode("ignore").parquet(f"{out_dir}/{HOURS}/batch_id=-1")
-
-    def store(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        folder = f"{out_dir}/{LINES}/batch_id={number}"
-        lines_of(batch).write.mode("overwrite").partitionBy("event_hour").parquet(folder)
-        stored = session.read.schema(schema).parquet(f"{out_dir}/{LINES}").where(F.col("batch_id") <= number)
-        new = {r.event_hour for r in stored.where(F.col("batch_id") == number).select("event_hour").distinct().collect()}
-        starts = _hours_around(new, 1, 0)  # windows that can hold a new line start in these hours
-        lines = stored.where(F.col("event_hour").isin(_hours_around(new, 1, 1))).drop("event_hour", "batch_id")
-        for name, table in tables.items():
-            rows = table(lines).withColumn("start_hour", F.date_format("WindowStart", HOUR))
-            (rows.where(F.col("start_hour").isin(starts)).write.mode("overwrite")
-             .parquet(f"{out_dir}/{name}/batch_id={number}"))
-        (session.createDataFrame([(h,) for h in starts], hours_schema).coalesce(1)
-         .write.mode("overwrite").parquet(f"{out_dir}/{HOURS}/batch_id={number}"))
-
-    _start(records, store, f"{out_dir}/_checkpoints/tables", trigger)
-    return {name: f"{out_dir}/{name}" for name in tables}
+    extra = [message_id()] if any(table.once for table in tables.values()) else []
+    lines = M.stream_lines(decode_transactions(records, extra))
+    feed = f"{out_dir}/lines"
+    path = spark._jvm.org.apache.hadoop.fs.Path(feed)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    stored = {name: _StoredTable(f"{out_dir}/{name}", table, lines) for name, table in tables.items()}
+    queries = [lines.writeStream.format("parquet").option("path", feed).trigger(**_trigger(trigger))
+               .option("checkpointLocation", f"{out_dir}/_checkpoints/lines").start()]
+    if trigger == "availableNow":
+        _wait(queries)
+    queries += [_start(spark.readStream.schema(lines.schema).parquet(feed), table.update,
+                       f"{out_dir}/_checkpoints/{name}", trigger) for name, table in stored.items()]
+    _wait(queries)
+    return {name: table.path for name, table in stored.items()}
 
 
 def run_live_job(records: DataFrame, out_dir: str, threshold: float = 2.5, trigger: str = "availableNow",
                  alert_time=None) -> dict[str, str]:
     """Keep live revenue, live products and inventory alerts."""
     return keep_tables(records, out_dir, {
-        "live_revenue": M.live_revenue,
-        "live_products": M.live_products,
-        "inventory_alerts": lambda lines: A.live_inventory_alerts(lines, threshold, alert_time),
+        "live_revenue": M.LIVE_REVENUE,
+        "live_products": M.LIVE_PRODUCTS,
+        "inventory_alerts": A.live_inventory_alerts(threshold, alert_time),
     }, trigger)
 
 
@@ -112,18 +165,17 @@ def run_all_metrics(records: DataFrame, out_dir: str, trigger: str = "availableN
 
 
 def run_all_alerts(records: DataFrame, out_dir: str, thresholds=None, trigger: str = "availableNow",
-                   alert_time=None) -> str:
-    """Keep one table with the alerts of the four checks."""
-    checks = {"alerts": lambda lines: A.stacked_alerts(A.all_alerts(lines, thresholds, alert_time))}
-    return keep_tables(records, out_dir, checks, trigger)["alerts"]
+                   alert_time=None) -> list[str]:
+    """Keep the alerts of the four checks, each in its part of one alerts table."""
+    return list(keep_tables(records, f"{out_dir}/alerts", A.all_alerts(thresholds, alert_time), trigger).values())
 
 
 def run_single_sales(records: DataFrame, out_dir: str, trigger: str = "availableNow") -> str:
     """Keep country revenue with each sale counted once, however often its message was sent.
 
-    Copies of a message have the same event time, so they meet in one stored hour.
+    Copies of a message have the same event time, so they meet in one stretch of time.
     """
-    once = {"revenue_once": lambda lines: M.revenue_metrics(lines.dropDuplicates(["message_id"]))}
+    once = {"revenue_once": replace(M.REVENUE_METRICS, once="message_id")}
     return keep_tables(records, out_dir, once, trigger)["revenue_once"]
 
 
@@ -133,9 +185,20 @@ def read_decoded(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a live table: for each hour, the rows of the last batch that computed it."""
-    folder = path.rstrip("/").rpartition("/")[0]
-    newest = (spark.read.parquet(f"{folder}/{HOURS}").groupBy("start_hour")
-              .agg(F.max("batch_id").alias("batch_id")))
-    return (spark.read.parquet(path).join(newest, ["start_hour", "batch_id"], "left_semi")
-            .drop("start_hour", "batch_id"))
+    """The current content of a live table."""
+    index = spark.read.schema(INDEX).parquet(f"{path}/index/turn=0", f"{path}/index/turn=1") \
+        if _exists(spark, f"{path}/index/turn=0") else spark.createDataFrame([], INDEX)
+    entries = index.collect()
+    last = max((r.batch for r in entries), default=None)
+    schema = spark.read.parquet(f"{path}/rows/batch=-1").schema
+    return _read(spark, f"{path}/rows", schema, {r.stretch: r.rows for r in entries if r.batch == last}).drop("stretch")
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_alerts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The alerts table from its parts."""
+    return A.stacked_alerts({path: read_table(spark, path) for path in paths})
