@@ -385,3 +385,27 @@ def test_live_days_follow_the_last_batch_day(spark):
     assert [(str(r.Date), r.Country, r.Revenue, r.source) for r in unified_daily_sales(old, new).orderBy("Date").collect()] == [
         ("2024-12-09", "UK", 5.0, "batch"), ("2024-12-10", None, 3.0, "live")]
     assert unified_daily_sales(old.limit(0), new).count() == 2
+
+
+def test_csv_brings_every_text_back(spark, tmp_path):
+    """Made-up descriptions with everything that has a meaning in CSV."""
+    from tillwise.plans.jobs import csv_import_job
+    from tillwise.sources.tables import save_table
+    texts = [None, "", " ", "  outer spaces\t", "comma, \"quotes\"", '"', '""', "\\", 'back\\"slash\\', "two\nlines", "a\r\nb", "\r",
+             "\n", "# no comment", "null", "é 日本 😀", "x" * 5000, "'", ',"', "00123", "line\u2028separator", "\\n", "\\N"]
+    rows = [("0536365", t, t, i - 3, t, i / 7, t, "UK") for i, t in enumerate(texts)] * 2 + [(None, None, None, None, None, None, None, None)]
+    lines = spark.createDataFrame(rows, RAW_TRANSACTIONS)
+    export = save_table(lines, str(tmp_path / "export"), "csv")
+    for _ in range(2):  # the second run replaces the first
+        result = csv_import_job(spark, export, str(tmp_path / "raw"))
+    loaded = result.read(spark, "invoice_lines")
+    assert loaded.dtypes == lines.dtypes
+    assert sorted(map(repr, loaded.collect())) == sorted(map(repr, lines.collect()))
+
+
+def test_validation_reports_a_broken_export(spark):
+    lines = spark.createDataFrame([("1", "n/a", 2.0), ("1", "20000", -1.0), ("2", None, 3.0)],
+                                  "InvoiceNo string, Quantity string, UnitPrice double")
+    found = {(r.check, r.column_name): r.value for r in quality.validate_transactions(lines).collect()}
+    assert found == {("missing", "InvoiceNo"): 0, ("missing", "Quantity"): 1, ("missing", "UnitPrice"): 0,
+                     ("type", "StockCode"): 1, ("type", "Quantity"): 1, ("range", "Quantity"): 1, ("range", "UnitPrice"): 1}

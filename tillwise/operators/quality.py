@@ -144,11 +144,13 @@ def validate_transactions(df: DataFrame, key: Sequence[str] = ("InvoiceNo", "Sto
     Missing and range counts come from one wide aggregate and the duplicate
     count from one grouping on the key, so the input is scanned twice in all;
     type checks read only the schema.  ``passed`` is true when no type or
-    range row has a positive value.
+    range row has a positive value.  A column of the wrong type is checked as far as its
+    values are numbers; without a key column there is no duplicate row.
     """
     expected = expected or {c: RAW_EXPECTED_TYPES[c] for c in
                             ("InvoiceNo", "StockCode", "Quantity", "UnitPrice")}
     ranges = {c: b for c, b in (ranges or RAW_RANGES).items() if c in df.columns}
+    keyed = set(key) <= set(df.columns)
     actual = dict(df.dtypes)
     type_failures = [name for name, want in expected.items() if actual.get(name) != want]
     aggs = [F.count(F.lit(1)).alias("_total")]
@@ -158,26 +160,29 @@ def validate_transactions(df: DataFrame, key: Sequence[str] = ("InvoiceNo", "Sto
             missing = missing | F.isnan(F.col(f"`{f.name}`"))
         aggs.append(F.count_if(missing).alias(f"_miss_{f.name}"))
     for c, (lo, hi) in ranges.items():
-        out = F.lit(False)
+        number, out = F.col(c).try_cast("double"), F.lit(False)
         if lo is not None:
-            out = out | (F.col(c) < lo)
+            out = out | (number < lo)
         if hi is not None:
-            out = out | (F.col(c) > hi)
+            out = out | (number > hi)
         aggs.append(F.count_if(out).alias(f"_range_{c}"))
     wide = df.agg(*aggs)
-    pairs = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.count_if(F.col("_n") > 1).alias("_pairs")))
+    if keyed:
+        pairs = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                 .agg(F.count_if(F.col("_n") > 1).alias("_pairs")))
+        wide = wide.crossJoin(pairs)
 
     def row(check, name, value):
         return F.struct(F.lit(check).alias("check"), F.lit(name).alias("column_name"),
                         value.cast("long").alias("value"))
     rows = [row("missing", f.name, F.col(f"`_miss_{f.name}`")) for f in df.schema.fields]
-    rows.append(row("duplicate", ",".join(key), F.col("_pairs")))
+    if keyed:
+        rows.append(row("duplicate", ",".join(key), F.col("_pairs")))
     rows += [row("type", name, F.lit(1)) for name in type_failures]
     rows += [row("range", c, F.col(f"_range_{c}")) for c in ranges]
     range_total = sum((F.col(f"_range_{c}") for c in ranges), F.lit(0))
     passed = F.lit(not type_failures) & (range_total == 0)
-    long = wide.crossJoin(pairs).select("_total", passed.alias("passed"), F.explode(F.array(*rows)).alias("_r"))
+    long = wide.select("_total", passed.alias("passed"), F.explode(F.array(*rows)).alias("_r"))
     long = long.filter((F.col("_r.check") != "range") | (F.col("_r.value") > 0))
     pct = F.when(F.col("_r.check") == "type", F.lit(None).cast("double")) \
         .otherwise(percent("_r.value", "_total"))

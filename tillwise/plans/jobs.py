@@ -16,7 +16,7 @@ from tillwise import schemas
 from tillwise.operators import baskets, cleaning, clustering, forecast, quality, rfm
 from tillwise.operators import series as S
 from tillwise.sources.results import conform_result, upsert_rows
-from tillwise.sources.tables import save_table
+from tillwise.sources.tables import load_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,15 @@ def publish_keyed(spark: SparkSession, rows: DataFrame, table_dir: str, keys: li
     return path
 
 
+def csv_import_job(spark: SparkSession, export: str, out_dir: str) -> JobResult:
+    """Load the shop system's CSV export, as it is, into the raw table, in place of the previous run's.
+
+    Types are declared, so a code of digits stays text whatever the export holds.
+    """
+    lines = load_table(spark, export, "csv", schemas.RAW_TRANSACTIONS)
+    return JobResult({"invoice_lines": save_table(lines, f"{out_dir}/invoice_lines")})
+
+
 def preprocess_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> JobResult:
     """Raw export -> cleaned lines with calendar fields, returns, audit and profile."""
     raw = raw.select(*schemas.RAW_COLUMNS)

@@ -11,6 +11,13 @@ from pyspark.sql import types as T
 from tillwise import schemas
 
 SUPPORTED_FORMATS = ("csv", "parquet", "json", "orc")
+#: Written and read alike, so that text comes back unchanged: quotes are doubled, a backslash is
+#: an ordinary character, white space stays, and a record may hold line breaks.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: What the reader puts for a field with nothing in it, not even quotes.  It must differ from every
+#: text, the empty one too, and holds characters that Unicode keeps out of texts.
+CSV_NULL = "\ufdd0null\ufdd0"
 
 
 def _check_format(fmt: str) -> str:
@@ -26,7 +33,9 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
     """Read a CSV, JSON, ORC or Parquet table, with a declared schema when given.
 
     Without a schema, CSV and JSON fall back to inference (one extra pass over
-    the data), which is meant for exploration only.
+    the data), which is meant for exploration only.  A CSV file is read by one
+    task, because a line break does not always end a record; large exports
+    should come as several files.
     """
     fmt = _check_format(fmt)
     reader = spark.read.format(fmt)
@@ -35,7 +44,7 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
     elif fmt in ("csv", "json"):
         reader = reader.option("inferSchema", "true")
     if fmt == "csv":
-        reader = reader.option("header", str(header).lower())
+        reader = reader.options(**CSV_OPTIONS | {"nullValue": CSV_NULL}).option("header", str(header).lower())
         if encoding:
             reader = reader.option("encoding", encoding)
     return reader.load(path)
@@ -47,7 +56,7 @@ def save_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "over
     fmt = _check_format(fmt)
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS).option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
