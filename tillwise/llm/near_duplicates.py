@@ -7,10 +7,10 @@ reaches a threshold.  The steps:
    and the smallest hash of a bin is kept; empty bins copy a filled bin chosen
    by a fixed probing order (optimal densification).
 2. Documents with equal sets form one class and go on as one row.
-3. Bands of the signature are bucket keys.  In a bucket, members are compared
-   with a few centres (a star), never all with all.
-4. Candidates are confirmed on the full sets.  A bucket whose members are not
-   in one group yet gets new centres, until no pair is left that could be similar.
+3. Bands of the signature are bucket keys.  A bucket is a star: its members are
+   compared with one centre, never all with all.
+4. Candidates are confirmed on the full sets.  Members of a bucket that are then
+   still in different groups are compared by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tillwise.llm.storage import WorkFolder
 from tillwise.llm.text_arrays import Words, byte_class, mixed, pieces, utf8_bytes
 
 WHITE_SPACE = ((0x09, 0x0D), (0x20, 0x20))
-CENTRES = 256
+TOLERANCE = 1e-6
 
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,74 +157,76 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
 def _link(live: DataFrame, sets: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """Components (``node``, ``component``) of the nodes that share buckets.
 
-    Each turn picks centres in every bucket, confirms them against the members
-    of other groups and merges groups.  A centre has then met its whole bucket
-    and leaves it.  From the second turn on, centres come from outside the
-    bucket's main group (``main``), so a large group with a few strangers is
-    settled once those have been centres.  ``core`` is the number of a node's
-    shingles that another open node also has; no pair shares more than the smaller core.
+    First every bucket is a star: its members are compared with one centre.
+    Members that are still in different groups then go through a search by rare
+    shingles, which leaves out no similar pair.
     """
-    live = live.withColumns({"component": F.col("node"), "core": F.col("size"), "main": F.lit(None).cast("long")})
-    groups, turn = None, 0
-    while True:
-        salt = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(CENTRES if turn else 1))
-        strangers = live.where(~F.col("component").eqNullSafe(F.col("main")))
-        centres = strangers.groupBy("bucket", salt.alias("salt")).agg(
-            F.min_by(F.struct("node", "size", "core", "component"), "node").alias("centre")).select("bucket", "centre")
-        fits = (F.least("core", "centre.core") * (1 + similarity)
-                >= similarity * (F.col("size") + F.col("centre.size")) - 1e-6)
-        pairs = (live.join(centres, "bucket")
-                 .where((F.col("component") != F.col("centre.component")) & fits)
-                 .select(F.col("centre.node").alias("a"), F.col("node").alias("b"),
-                         F.col("centre.component").alias("group_a"), F.col("component").alias("group_b"),
-                         (F.col("size") + F.col("centre.size")).alias("total")).distinct())
-        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-                 .where(common >= similarity * (F.col("total") - common) - 1e-6)
-                 .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-        merged = connected_components(links, work, f"links-{turn}")
-        groups = merged if groups is None else work.save(
-            groups.join(_moves(merged), "component", "full")
-            .select(F.coalesce("node", "component").alias("node"), F.coalesce("into", "component").alias("component")),
-            f"groups-{turn}")
-        live = _unsettled(live, centres, merged, sets, similarity, turn).select(
-            "bucket", "node", "size", "component", "core", "main")
-        live = work.save(live, f"live-{turn}")
-        if live.isEmpty():
-            return groups
-        turn += 1
-
-
-def _moves(merged: DataFrame) -> DataFrame:
-    """Which group each merged group goes into."""
-    return merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-
-
-def _unsettled(live: DataFrame, centres: DataFrame, merged: DataFrame, sets: DataFrame,
-               similarity: float, turn: int) -> DataFrame:
-    """Members that may still have a similar node of another group in their bucket."""
-    met = centres.select("bucket", F.col("centre.node").alias("node"))
-    live = (live.join(met, ["bucket", "node"], "left_anti")
-            .join(_moves(merged), "component", "left")
-            .withColumn("component", F.coalesce("into", "component")).drop("into", "main"))
-    live = _mixed_buckets(live, similarity)
-    if turn == 0:
-        nodes = live.select(F.col("node").alias("doc_id")).distinct()
-        shingles = sets.join(nodes, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-        single = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("node"))
-                  .where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("single")))
-        live = (live.join(single, "node", "left")
-                .withColumn("core", F.col("size") - F.coalesce("single", F.lit(0))).drop("single"))
-        live = _mixed_buckets(live.drop("main"), similarity)
-    return live
-
-
-def _mixed_buckets(live: DataFrame, similarity: float) -> DataFrame:
-    """Drop members too different from all others in size or core, then buckets of one group."""
-    reach = live.groupBy("bucket").agg(F.min("size").alias("least"), F.max("core").alias("most"))
-    fits = F.least("core", "most") * (1 + similarity) >= similarity * (F.col("size") + F.col("least")) - 1e-6
-    live = live.join(reach, "bucket").where(fits).drop("least", "most")
-    spread = (live.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"), F.max_by("component", "n").alias("main")))
-    return live.join(spread.where("groups > 1").select("bucket", "main"), "bucket")
+    centres = live.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("centre"))
+    close = F.least("size", "centre.size") >= similarity * F.greatest("size", "centre.size") - TOLERANCE
+    star = (live.join(centres, "bucket").where((F.col("node") != F.col("centre.node")) & close)
+            .select(F.col("centre.node").alias("a"), F.col("node").alias("b"),
+                    (F.col("size") + F.col("centre.size")).alias("total")).distinct())
+    groups = connected_components(_confirmed(star, sets, similarity), work, "star")
+    rest = work.save(_unsettled(live, groups, similarity), "unsettled")
+    if rest.isEmpty():
+        return groups
+    pairs = _rare_pairs(rest, sets, similarity, work)
+    component = rest.select("node", "component")
+    links = (_confirmed(pairs, sets, similarity)
+             .join(component.toDF("a", "group_a"), "a").join(component.toDF("b", "group_b"), "b"))
+    merged = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), work, "rest")
+    moves = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return (groups.join(moves, "component", "full")
+            .select(F.coalesce("node", "component").alias("node"), F.coalesce("into", "component").alias("component")))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar; ``total`` is the sum of their sizes."""
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+            .where(common >= similarity * (F.col("total") - common) - TOLERANCE).select("a", "b"))
+
+
+def _unsettled(live: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Nodes that share a bucket with a node of another group and of a fitting size."""
+    live = live.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = live.groupBy("bucket", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    mixed = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"), F.min("least").alias("least"),
+                                        F.max("most").alias("most")).where("groups > 1")
+    fits = ((F.col("size") >= similarity * F.col("least") - TOLERANCE)
+            & (F.col("most") >= similarity * F.col("size") - TOLERANCE))
+    return live.join(mixed, "bucket").where(fits).select("node", "size", "component").distinct()
+
+
+def _rare_pairs(nodes: DataFrame, sets: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
+    """All pairs of different groups that can be similar by the places of a shingle they share.
+
+    Each node's shingles are ordered from the rarest to the most common.  What
+    two nodes share begins with some shingle; all that comes before it in either
+    order is not shared.  So a similar pair has that shingle near the front of
+    both, and nodes with many shingles of their own drop out at once.  In the
+    list of a shingle, nodes of its largest group are not compared with each other.
+    """
+    held = (sets.join(nodes, F.col("doc_id") == F.col("node"))
+            .select("node", F.explode("shingles").alias("shingle")))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ordered = (held.join(shared, "shingle").groupBy("node")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shingles")))
+    own = F.col("size") - F.size("shingles")  # shingles that no other node has come first
+    lists = work.save(
+        ordered.join(nodes, "node")
+        .select("node", "size", "component", own.alias("own"), F.posexplode("shingles").alias("place", "shingle"))
+        .withColumn("left", F.col("size") - F.col("own") - F.col("place"))
+        .where(F.col("left") >= similarity * F.col("size") - TOLERANCE).drop("own", "place"), "lists")
+    largest = (lists.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
+                                       F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").drop("groups"))
+    lists = lists.join(largest, "shingle")
+    a, b = lists.where("component <> main").alias("a"), lists.alias("b")
+    total = F.col("a.size") + F.col("b.size")
+    possible = ((F.col("a.component") != F.col("b.component"))
+                & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
+                & (F.least("a.left", "b.left") * (1 + similarity) >= similarity * total - TOLERANCE))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & possible)
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), total.alias("total")).distinct())

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -102,7 +102,7 @@ class Words:
         data = self._data
         if not len(self.start):
             return np.zeros(0, np.uint64)
-        size = 1 << max(20, int(len(data)).bit_length())
+        size = 1 << max(19, int(len(data)).bit_length())
         powers, inverse = _powers(size)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(LETTER_CODES[data] * powers[:len(data)], out=total[1:])

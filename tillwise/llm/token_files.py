@@ -40,6 +40,7 @@ WORDS_AT_ONCE = 5000
 LIST_WORDS = 50
 STOP = "."
 READ_TOKENS = 1 << 20
+TEXT_BYTES = 1 << 21
 #: Control characters at which Python splits words but tokenizers see a symbol.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
@@ -153,7 +154,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             ids_file, offsets_file, documents_file = (
                 files.enter_context(store.open_output_stream(f"{path}/{name}.{kind}"))
                 for kind in ("tokens", "offsets", "documents"))
-            for batch in pieces(batches):
+            for batch in pieces(batches, max_bytes=TEXT_BYTES):
                 coded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
                 sizes = np.fromiter(map(len, coded), np.uint64, len(coded))
                 ids_file.write(np.concatenate(coded).tobytes())
