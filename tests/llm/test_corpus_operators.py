@@ -320,6 +320,21 @@ def test_page_text_of_small_hosts_and_pages_of_frame_only(spark):
     assert page_texts(spark, pages) == [*articles, "Always the same slogan"]
 
 
+def test_page_text_of_loosely_written_pages(spark):
+    """Made-up pages: no end of the head, a form around all, a menu that is never closed, comments and adverts by name."""
+    story = "The story of the day, told at some length"
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate([
+        f"<head><title>Title</title><body><article>{story}</article>",
+        f"<head><title>Title</title><div>{story}</div>",
+        f"<form id=all><input name=q><p>{story}</p></form>",
+        f"<form><nav>Menu</nav><main>{story}</main></form>",
+        f"<nav><a>Home</a><article>{story}</article><footer>Imprint</footer>",
+        f"<article>{story}<div class='reader-comments'>I like it</div><div class='advert-top'>Buy</div></article>",
+        f"<div>{story}</div><div class='reader-comments'>I like it</div><form>Search <input></form><footer>Imprint"])]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [story] * len(rows)
+
+
 def test_page_text_of_wrappers_named_like_frames(spark):
     story = "<article><p>The story</p></article>"
     pages = [(f"{i}.example", html) for i, html in enumerate([

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,16 +25,22 @@ from pyspark.sql import functions as F
 from tillwise.llm.storage import WorkFolder
 from tillwise.llm.text_arrays import pieces
 
-FRAME_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea "
+FRAME_TAGS = frozenset("head script style noscript template button select textarea "
                        "input iframe object svg canvas dialog menu".split())
+#: Frame by their tag, unless the page's article turns out to be inside.
+FRAME_BOXES = frozenset("nav footer aside form".split())
+#: What a head can hold; any other tag ends it.
+HEAD_TAGS = frozenset("head title meta link base style script noscript template".split())
 _FRAME_WORD = (
     r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|"
     r"header|masthead|footer|sidebar|aside|complementary|contentinfo|widget|cookies?|consent|notice|alert|popup|modal|"
     r"newsletter|subscribe|signup|login|share|sharing|social|related|comments?|commentlist|disqus|replies|search|form)")
 #: Whole names made of frame words, with a place before or a kind of box after them: not ``with-sidebar`` or ``has-comments``.
+#: Comments and adverts may have any word before them (``reader-comments``).
 FRAME_NAMES = re.compile(
-    r"(?<!\S)(?:(?:site|main|page|global|top|bottom|left|right|primary|secondary)[_-])*" + _FRAME_WORD
-    + r"(?:[_-](?:" + _FRAME_WORD + r"|area|bar|block|box|container|inner|item|links|list|section|slot|unit|wrap|wrapper|\d+))*(?!\S)",
+    r"(?<!\S)(?:(?!(?:has|with|without|no)[_-])(?:\w+-)*(?:comments?|commentlist|replies|ads?|adverts?|advertisements?)|"
+    r"(?:(?:site|main|page|global|top|bottom|left|right|primary|secondary)[_-])*" + _FRAME_WORD
+    + r")(?:[_-](?:" + _FRAME_WORD + r"|top|bottom|left|right|area|bar|block|box|container|inner|item|links|list|section|slot|unit|wrap|wrapper|\d+))*(?!\S)",
     re.IGNORECASE)
 #: Frames that often hold articles other than the page's own.
 OTHER_ARTICLES = re.compile(r"ads?\b|advert|sponsor|promo|sidebar|aside|complementary|related|comment|disqus|replies", re.IGNORECASE)
@@ -65,7 +72,17 @@ class _Element(NamedTuple):
     node: int
     frame: bool  # in an element whose tag is frame
     inside: bool  # in an article or main element
-    named: tuple[int, ...]  # numbers of the elements around it whose names are frame
+    named: tuple[int, ...]  # numbers of the elements around it that are frame by their name or as a box
+
+
+@dataclass
+class _Frame:
+    """An element that is frame by its name or as a box, unless it holds the page's article."""
+
+    tag: str
+    other_articles: bool  # articles in it are rarely the page's own
+    box: bool
+    closed: bool = False
 
 
 class _Page(HTMLParser):
@@ -76,7 +93,7 @@ class _Page(HTMLParser):
         self.open: list[_Element] = []
         self.blocks: list[tuple[str, list[_Element]]] = []
         self.layout: list[tuple[int, int, tuple[int, ...]]] = []  # parent, node, named
-        self.named: list[bool] = []  # of each element named as frame: can it hold other articles
+        self.named: list[_Frame] = []
         self.articles: list[tuple[int, ...]] = []  # named of each article or main element
         self.words: list[str] = []
         self.feed(html)
@@ -96,16 +113,21 @@ class _Page(HTMLParser):
             return
         if tag in SELF_CLOSING:
             self._close(SELF_CLOSING[tag])
+        if tag not in HEAD_TAGS and any(element.tag == "head" for element in self.open):
+            self.handle_endtag("head")
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         parent, frame, inside, named = self.open[-1][1:] if self.open else (0, False, False, ())
         node = _hash(parent, tag, re.sub(r"\d+", "", names))
         inside = inside or tag in MAIN_TAGS
-        frame = frame or tag in FRAME_TAGS or (tag == "header" and not inside)
+        frame = frame or tag in FRAME_TAGS
+        box = tag in FRAME_BOXES or (tag == "header" and not inside)
         if tag in MAIN_TAGS:
             self.articles.append(named)
-        elif tag not in ("html", "body") and (found := FRAME_NAMES.search(names)):
+        elif box or tag not in ("html", "body") and FRAME_NAMES.search(names):
             named = (*named, len(self.named))
-            self.named.append(bool(OTHER_ARTICLES.search(found[0])))
+            found = FRAME_NAMES.search(names)
+            other = (box and tag != "form") or bool(found and OTHER_ARTICLES.search(found[0]))
+            self.named.append(_Frame(tag, other, box))
         if not frame:
             self.layout.append((parent, node, named))
         self.open.append(_Element(tag, node, frame, inside, named))
@@ -124,20 +146,34 @@ class _Page(HTMLParser):
             self._end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag == tag:
+                for number in self.open[i].named[-1:]:
+                    self.named[number].closed |= self.named[number].tag == tag
                 del self.open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
         self.words.append(data)
 
+    def _layout_boxes(self) -> set[int]:
+        """Boxes that are no frame: forms, and boxes that were never closed, around most of the page's text."""
+        lengths = [0] * len(self.named)
+        for text, above in self.blocks:
+            for i in above[-1].named if above else ():
+                lengths[i] += len(text)
+        most = sum(len(text) for text, _ in self.blocks) / 2
+        return {i for i, frame in enumerate(self.named)
+                if frame.box and lengths[i] > most and (frame.tag == "form" or not frame.closed)}
+
     def contents(self) -> tuple[list[dict], list[dict]]:
         """The blocks to choose from, each with the nodes that can be cut, and text and layout of each style node.
 
         An element that holds the page's article is no frame, whatever its name.
         Nodes that hold an article or all text of the page can't be cut.
         """
-        own = [named for named in self.articles if not any(self.named[i] for i in named)] or self.articles
-        holders = {i for named in own for i in named}
+        layout_boxes = self._layout_boxes()
+        own = [named for named in self.articles
+               if not any(self.named[i].other_articles for i in named if i not in layout_boxes)] or self.articles
+        holders = layout_boxes.union(*own)
         blocks = [(text, above) for text, above in self.blocks if not above or holders.issuperset(above[-1].named)]
         if any(above and above[-1].inside for _, above in blocks):
             blocks = [(text, above) for text, above in blocks if above and above[-1].inside]
