@@ -409,3 +409,25 @@ def test_validation_reports_a_broken_export(spark):
     found = {(r.check, r.column_name): r.value for r in quality.validate_transactions(lines).collect()}
     assert found == {("missing", "InvoiceNo"): 0, ("missing", "Quantity"): 1, ("missing", "UnitPrice"): 0,
                      ("type", "StockCode"): 1, ("type", "Quantity"): 1, ("range", "Quantity"): 1, ("range", "UnitPrice"): 1}
+
+
+def test_alerts_by_product_count_each_alert_once(spark):
+    """Made-up alerts, two of them without a product."""
+    found = alerts.alerts_by_product(spark.createDataFrame(
+        [("HIGH_DEMAND", "a"), ("HIGH_DEMAND", "a"), ("PRICE_ANOMALY", "a"), ("SUSPICIOUS_ACTIVITY", None),
+         ("SUSPICIOUS_ACTIVITY", None)], "AlertType string, StockCode string"))
+    assert {tuple(r) for r in found.collect()} == {("HIGH_DEMAND", "a", 2), ("PRICE_ANOMALY", "a", 1), ("SUSPICIOUS_ACTIVITY", None, 2)}
+
+
+def test_messages_decode_to_the_lines_they_were_made_from(spark):
+    """Made-up sales, encoded for the live topic and read back."""
+    from tillwise.sources.stream import decode_transactions, encode_transactions
+    rows = [("1", "A", 'a "quoted" name', 2, dt.datetime(2024, 5, 1, 10), 1.5, "7", "UK"),
+            ("2", "B", None, 1, dt.datetime(2024, 5, 1, 9), 3.0, None, "France"), ("3", "C", "no date", 1, None, 1.0, "8", "UK")]
+    clean = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, Description string, Quantity int, "
+                                        "InvoiceDate timestamp, UnitPrice double, CustomerID string, Country string")
+    messages = encode_transactions(clean)
+    assert [bytes(r.key) for r in messages.orderBy("seq").collect()] == [b"2", b"1"]
+    lines = decode_transactions(messages.withColumn("timestamp", F.current_timestamp())).collect()
+    assert {(r.InvoiceNo, r.Description, r.TotalAmount, r.CustomerID, r.EventTime) for r in lines} == {
+        ("1", 'a "quoted" name', 3.0, "7", rows[0][4]), ("2", None, 3.0, None, rows[1][4])}
