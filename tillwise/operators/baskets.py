@@ -6,6 +6,9 @@ frequent when ``freq >= ceil(min_support * N)`` (equivalently ``freq / N >= min_
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ RULE_COLUMNS = ["rule_id", "antecedent", "consequent", "antecedent_str", "conseq
 
 
 def build_baskets(lines: DataFrame, min_basket_size: int = 2, item_col: str = "StockCode",
-                  basket_col: str = "InvoiceNo") -> DataFrame:
+                  basket_col: str | list[str] = "InvoiceNo") -> DataFrame:
     """Distinct items per basket, sorted by code points; smaller baskets are dropped.
 
     Partial aggregation builds the sets map-side, so repeated lines cost nothing
@@ -84,6 +87,29 @@ def association_rules(baskets: DataFrame, min_support: float = 0.01,
     return format_rules(rules)
 
 
+def segment_rules(baskets: DataFrame, min_support: float = 0.01, min_baskets: int = 5,
+                  min_confidence: float = 0.3) -> DataFrame:
+    """Association rules of each ``Segment``, measured over the baskets of that segment only.
+
+    An itemset must also be in ``min_baskets`` baskets, because in a small
+    segment a share alone lets chance through.  Segments are mined one after
+    another, each spread over the cluster, so there should be few of them.
+    ``baskets`` should be a stored table, best partitioned by ``Segment``.
+    """
+    parts = [baskets.sparkSession.createDataFrame(
+        [], "Segment string, antecedent array<string>, consequent array<string>, "
+            "confidence double, lift double, support double")]
+    for segment, size in baskets.groupBy("Segment").count().orderBy("Segment").collect():
+        needed = max(min_baskets, math.ceil(round(min_support * size, 9)))
+        if needed > size:
+            continue
+        # half a basket less, so that rounding the share back to a count gives ``needed``
+        rules = association_rules(baskets.where(F.col("Segment") == segment), (needed - 0.5) / size, min_confidence)
+        parts.append(rules.select(F.lit(segment).alias("Segment"), "antecedent", "consequent",
+                                  "confidence", "lift", "support"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def top_rules(rules: DataFrame, top_n: int = 20, sort_by: str = "lift") -> DataFrame:
     """The strongest ``top_n`` rules by lift, confidence or support (ties by the side texts)."""
     if sort_by not in ("lift", "confidence", "support"):

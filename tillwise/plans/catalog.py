@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import (alerts, baskets, cleaning, clustering, forecast, forecast_reports, live_reports,
-                                metrics, quality, rfm, rule_reports, trends)
+from tillwise.operators import (alerts, baskets, cleaning, clustering, containment, density, forecast, forecast_reports,
+                                live_reports, metrics, quality, rfm, rule_reports, trends)
 from tillwise.operators import series as S
 from tillwise.plans import jobs
 from tillwise.session import new_work_dir, use_utc
@@ -232,12 +232,24 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def update_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = _rules(spark, data_dir)
-    patch = _rules(spark, data_dir, since=RECENT_PERIOD_START)
+    """Stored rules with their measures in the recent period, which are looked up without mining it."""
+    target = _write_and_read(spark, _rules(spark, data_dir), "association_rules")
+    recent = _valid_lines(spark, data_dir).filter(F.to_date("InvoiceDate") >= F.lit(RECENT_PERIOD_START).cast("date"))
+    patch = containment.measure_rules(target, baskets.build_baskets(recent, 2), 0.01, 0.3)
     patched = results.update_rows(target, patch, ["rule_id"], ["confidence", "lift", "support"])
     return _write_and_read(spark, patched, "association_rules_patched")
 
 
+def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "recommendation_job")
+    return jobs.recommendation_job(spark, _raw(spark, data_dir), out).read(spark, "recommendations")
+
+
+def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "basket_segments")
+    return jobs.segment_rules_job(spark, _raw(spark, data_dir), out).read(spark, "segment_rules")
+
+
 def delete_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _rules(spark, data_dir).filter(~rule_reports.involves_codes())
     return _write_and_read(spark, kept, "association_rules_pruned")
@@ -387,6 +399,12 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_customers(standardize_features(spark, data_dir), k=5, seed=42, max_iter=20)
 
 
+def customer_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer groups of any shape by recency, frequency and spend, and the accounts that are in none."""
+    points = _write_and_read(spark, standardize_features(spark, data_dir), "customer_features")
+    return density.density_clusters(points, clustering.Z_COLUMNS, "CustomerID", eps=0.5, min_samples=5)
+
+
 def _score_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in clustering for the cluster reports: cluster = R_Score - 1."""
     return rfm_segments(spark, data_dir).select("CustomerID", (F.col("R_Score") - 1).cast("int").alias("Cluster"))

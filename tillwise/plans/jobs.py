@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.operators import baskets, cleaning, clustering, forecast, quality, rfm
+from tillwise.operators import baskets, cleaning, clustering, containment, forecast, quality, rfm
 from tillwise.operators import series as S
 from tillwise.sources.results import conform_result, upsert_rows
 from tillwise.sources.tables import load_table, save_table
@@ -109,6 +109,28 @@ def basket_job(spark: SparkSession, lines: DataFrame, out_dir: str, min_basket_s
     return result
 
 
+def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> JobResult:
+    """Raw export -> association_rules, and recommendations with what each customer may want to buy next."""
+    result = basket_job(spark, raw, out_dir)
+    histories = baskets.build_baskets(cleaning.valid_sales(raw), 1, basket_col="CustomerID")
+    offers = containment.recommend_products(result.read(spark, "association_rules"), histories)
+    result.tables["recommendations"] = save_table(offers, f"{out_dir}/recommendations")
+    return result
+
+
+def segment_rules_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> JobResult:
+    """Raw export -> segment_rules: what the customers of each RFM segment buy together."""
+    segments = rfm.rfm_segments(rfm.compute_rfm(cleaning.clean_transactions(raw))).select("CustomerID", "Segment")
+    lines = cleaning.valid_sales(raw).join(segments, "CustomerID")
+    result = JobResult()
+    result.tables["segment_baskets"] = save_table(
+        baskets.build_baskets(lines, 2, basket_col=["Segment", "InvoiceNo"]), f"{out_dir}/segment_baskets",
+        partition_by=["Segment"])
+    result.tables["segment_rules"] = save_table(
+        baskets.segment_rules(result.read(spark, "segment_baskets")), f"{out_dir}/segment_rules")
+    return result
+
+
 def forecast_lines(lines: DataFrame) -> DataFrame:
     """Positive quantity and price with a parsed date; raw (string dates) or cleaned input."""
     if dict(lines.dtypes).get("InvoiceDate") == "string":
