@@ -431,3 +431,15 @@ def test_messages_decode_to_the_lines_they_were_made_from(spark):
     lines = decode_transactions(messages.withColumn("timestamp", F.current_timestamp())).collect()
     assert {(r.InvoiceNo, r.Description, r.TotalAmount, r.CustomerID, r.EventTime) for r in lines} == {
         ("1", 'a "quoted" name', 3.0, "7", rows[0][4]), ("2", None, 3.0, None, rows[1][4])}
+
+
+def test_touching_alert_windows_are_one_incident(spark):
+    def at(minute):
+        return dt.datetime(2024, 3, 1, 9) + dt.timedelta(minutes=minute)
+
+    rows = [("HIGH_DEMAND", "7", None, at(m)) for m in (0, 5, 5, 20, 36)] + [
+        ("HIGH_DEMAND", "8", None, at(5)), ("SUSPICIOUS_ACTIVITY", None, "c", at(0)), ("SUSPICIOUS_ACTIVITY", None, "c", at(60))]
+    table = spark.createDataFrame(rows, "AlertType string, StockCode string, CustomerID string, WindowStart timestamp")
+    got = {tuple(r) for r in alerts.alert_incidents(table).collect()}
+    assert got == {("HIGH_DEMAND", "7", None, at(0), at(35), 4), ("HIGH_DEMAND", "7", None, at(36), at(51), 1),
+                   ("HIGH_DEMAND", "8", None, at(5), at(20), 1), ("SUSPICIOUS_ACTIVITY", None, "c", at(0), at(120), 2)}

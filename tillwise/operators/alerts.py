@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import schemas
@@ -27,6 +27,9 @@ DEFAULT_THRESHOLDS = {
     "stock_hours": 24.0,
 }
 
+# How long after its WindowStart an alert's window ends, in minutes.
+WINDOW_MINUTES = {"HIGH_DEMAND": 15, "HIGH_SELL_RATE": 30, "PRICE_ANOMALY": 20, "SUSPICIOUS_ACTIVITY": 60}
+
 PRODUCT = ("StockCode", "Description")
 
 
@@ -161,6 +164,25 @@ def alerts_by_product(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("AlertType", "StockCode").agg(F.count(F.lit(1)).alias("AlertCount"))
 
 
+def alert_incidents(alerts: DataFrame) -> DataFrame:
+    """Alerts of one type, product and customer whose windows overlap or touch, as one incident.
+
+    Alerts are counted per window first, so the ordered step sees each window of
+    a product or customer once, however many alerts it has.
+    """
+    subject = ["AlertType", "StockCode", "CustomerID"]
+    minutes = F.create_map(*[F.lit(v) for pair in WINDOW_MINUTES.items() for v in pair])[F.col("AlertType")]
+    windows = (alerts.groupBy(*subject, "WindowStart").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_end", F.col("WindowStart") + F.make_dt_interval(mins=minutes)))
+    in_time = Window.partitionBy(*subject).orderBy("WindowStart")
+    # windows of one type are equally long, so the one before ends last
+    starts = F.coalesce(F.col("WindowStart") > F.lag("_end").over(in_time), F.lit(True))
+    numbered = windows.withColumn("_starts", starts.cast("int")).withColumn("_incident", F.sum("_starts").over(in_time))
+    return numbered.groupBy(*subject, "_incident").agg(
+        F.min("WindowStart").alias("IncidentStart"), F.max("_end").alias("IncidentEnd"),
+        F.sum("_n").alias("AlertCount")).drop("_incident")
+
+
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Alerts per type and the products they affect (duplicates kept, sorted).
 

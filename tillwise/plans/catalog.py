@@ -405,6 +405,14 @@ def customer_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.density_clusters(points, clustering.Z_COLUMNS, "CustomerID", eps=0.5, min_samples=5)
 
 
+def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clearly each RFM segment stands apart from the others."""
+    scored = _write_and_read(spark, rfm_segments(spark, data_dir), "customer_rfm")
+    points = clustering.standardize_features(scored).join(scored.select("CustomerID", "Segment"), "CustomerID")
+    return clustering.group_separation(points, clustering.Z_COLUMNS, "Segment").select(
+        "Segment", F.col("members").alias("customers"), "silhouette")
+
+
 def _score_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in clustering for the cluster reports: cluster = R_Score - 1."""
     return rfm_segments(spark, data_dir).select("CustomerID", (F.col("R_Score") - 1).cast("int").alias("Cluster"))
@@ -568,6 +576,10 @@ def alerts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alerts_by_product(_alerts_table(spark, data_dir))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alert_incidents(_alerts_table(spark, data_dir))
+
+
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_summary(_alerts_table(spark, data_dir))
 
