@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import is_bank_holiday
-from tillwise.operators import alerts, baskets, cleaning, clustering, quality, rfm, series
+from tillwise.operators import alerts, baskets, cleaning, clustering, forecast, quality, rfm, series
 from tillwise.operators.rule_reports import histogram
 from tillwise.schemas import RAW_TRANSACTIONS
 from tillwise.sources import results
@@ -443,3 +443,24 @@ def test_touching_alert_windows_are_one_incident(spark):
     got = {tuple(r) for r in alerts.alert_incidents(table).collect()}
     assert got == {("HIGH_DEMAND", "7", None, at(0), at(35), 4), ("HIGH_DEMAND", "7", None, at(36), at(51), 1),
                    ("HIGH_DEMAND", "8", None, at(5), at(20), 1), ("SUSPICIOUS_ACTIVITY", None, "c", at(0), at(120), 2)}
+
+
+def test_inventory_alert_needs_more_lines_than_the_threshold(spark):
+    t0 = dt.datetime(2024, 12, 10, 10, 1)
+    sold = [("p", "P", "c", "UK", 4, 1.0, 4.0, t0)] * 3 + [("q", "Q", "c", "UK", 4, 1.0, 4.0, t0)] * 2
+    rows = alerts.live_inventory_alerts(2.5, t0).of(_lines(spark, sold)).collect()
+    assert {(r.StockCode, r.TotalQuantity, r.AvgQuantity, r.AlertType) for r in rows} == {("p", 12, 4.0, "HIGH_DEMAND_ALERT")}
+    assert sorted(r.WindowStart.minute for r in rows) == [0, 50, 55]
+
+
+def test_baseline_forecast_follows_the_week(spark):
+    first = dt.date(2024, 1, 1)
+    days = [first + dt.timedelta(days=i) for i in range(140)]
+    series_rows = spark.createDataFrame([("p", d, 5 if d.weekday() == 6 else 20) for d in days],
+                                        "StockCode string, Date date, Quantity long")
+    ahead = [r for r in forecast.forecast_baseline(series_rows, 28).collect() if r.is_future]
+    assert len(ahead) == 28 and min(r.ds for r in ahead) == days[-1] + dt.timedelta(days=1)
+    sundays = [r.yhat for r in ahead if r.ds.weekday() == 6]
+    others = [r.yhat for r in ahead if r.ds.weekday() != 6]
+    assert len(sundays) == 4 and max(sundays) < 10 and 15 < min(others) and max(others) < 25
+    assert all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in ahead)
