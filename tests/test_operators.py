@@ -112,6 +112,21 @@ def test_fp_growth_fixture_and_brute_force(spark):
     assert b_to_a.antecedent_str == "b" and len(b_to_a.rule_id) == 40
 
 
+def test_baskets_are_read_once_however_often_rules_are_used(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    data = [(str(i), ["a", "b", "c"][: 2 + i % 2]) for i in range(40)]
+    bk = spark.createDataFrame(data, "InvoiceNo string, items array<string>")
+    rules = baskets.association_rules(bk.mapInArrow(counted, bk.schema), 0.3, 0.3)
+    assert rules.count() == 9 and rules.where("lift > 2").count() == 0
+    assert reads.value == len(data)
+
+
 def test_rules_by_lift_and_pairs_match_brute_force(spark):
     data = [("1", ["a", "b", "c"]), ("2", ["a", "b"]), ("3", ["a", "c"]), ("4", ["a", "b", "c"]), ("5", ["d"])]
     bk = spark.createDataFrame(data, "InvoiceNo string, items array<string>")
