@@ -19,6 +19,7 @@ from tillwise.functions.columns import safe_ratio
 from tillwise.operators.cleaning import flatten_window
 
 SKETCH_BITS = 12  # 4096 registers: about 1.6% deviation
+SPAN_WINDOWS = 12  # so many windows' lengths make a span of time that is shuffled as one
 SECONDS = {"minute": 60, "hour": 3600}
 
 
@@ -91,9 +92,29 @@ class WindowTable:
     once: str | None = None
 
     def _windows(self, rows: DataFrame, time: str, columns: list[Column]) -> DataFrame:
-        window = F.window(time, self.length, self.slide) if self.slide else F.window(time, self.length)
-        out = rows.groupBy(window.alias("window"), *self.keys).agg(*columns)
-        return self.finish(flatten_window(out))
+        if not self.slide:
+            return self.finish(flatten_window(rows.groupBy(F.window(time, self.length).alias("window"), *self.keys).agg(*columns)))
+        return self.finish(flatten_window(self._sliding(rows, time).groupBy("_span", "window", *self.keys).agg(*columns).drop("_span")))
+
+    def _sliding(self, rows: DataFrame, time: str) -> DataFrame:
+        """Each row once for every window that contains it.
+
+        Rows are shuffled by group and span of time before they are repeated, not
+        after.  A window belongs to the span it starts in, so only rows near the
+        start of a span go to two.
+        """
+        length, slide = seconds(self.length), seconds(self.slide)
+        size = SPAN_WINDOWS * length
+        at = F.unix_seconds(time)
+        last = F.floor(at / slide) * slide
+        first = F.floor((at - length) / slide) * slide + slide
+        spans = F.sequence(F.floor(first / size), F.floor(last / size))
+        dealt = (rows.where(F.col(time).isNotNull()).withColumns({"_first": first, "_last": last})
+                 .withColumn("_span", F.explode(spans)).repartition("_span", *self.keys))
+        starts = F.sequence(F.greatest("_first", F.ceil(F.col("_span") * size / slide) * slide),
+                            F.least("_last", F.ceil((F.col("_span") + 1) * size / slide) * slide - slide), F.lit(slide))
+        return dealt.withColumn("_start", F.explode(starts)).withColumn("window", F.struct(
+            F.timestamp_seconds("_start").alias("start"), F.timestamp_seconds(F.col("_start") + length).alias("end")))
 
     def of(self, lines: DataFrame) -> DataFrame:
         """The table of these lines."""
