@@ -35,3 +35,10 @@ def test_sliding_windows_across_spans_match_sparks_windows(spark):
             .agg(F.count(F.lit(1)).alias("n")).select("w.start", "w.end", "StockCode", "n"))
     got = table.of(lines).select("WindowStart", "WindowEnd", "StockCode", "TransactionCount")
     assert want.count() > 700 and sorted(got.collect()) == sorted(want.collect())
+
+
+def test_csv_tables_have_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_RECORDS", 10, raising=False)
+    path = tables.save_table(spark.range(95).coalesce(1), str(tmp_path / "export"), "csv")
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 10
+    assert tables.load_table(spark, path, "csv").count() == 95
