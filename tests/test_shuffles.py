@@ -42,3 +42,8 @@ def test_csv_tables_have_files_of_bounded_length(spark, tmp_path, monkeypatch):
     path = tables.save_table(spark.range(95).coalesce(1), str(tmp_path / "export"), "csv")
     assert len(list((tmp_path / "export").glob("*.csv"))) == 10
     assert tables.load_table(spark, path, "csv").count() == 95
+
+
+def test_alert_reports_decode_the_feed_once(spark, tmp_path):
+    data = _input(spark, tmp_path, stream_records=schemas.STREAM_RECORDS)
+    assert "from_json" not in _plan(catalog.alert_kpis(spark, data))
