@@ -37,6 +37,15 @@ def test_sliding_windows_across_spans_match_sparks_windows(spark):
     assert want.count() > 700 and sorted(got.collect()) == sorted(want.collect())
 
 
+def test_duplicate_check_shuffles_digests_once(spark):
+    rows = spark.createDataFrame([("1", "a", None, 0.0), ("1", "a", "-", 0.0), ("1", "a", "-", -0.0), ("2", "a", "-", 1.0)],
+                                 "InvoiceNo string, StockCode string, Description string, UnitPrice double")
+    checked = quality.duplicate_check(rows)
+    shuffles = [line for line in _plan(checked).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("Description" in line for line in shuffles)
+    assert {r.check: r.duplicate_count for r in checked.collect()} == {"full_row": 1, "invoice_stock": 1}
+
+
 def test_csv_tables_have_files_of_bounded_length(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "CSV_FILE_RECORDS", 10, raising=False)
     path = tables.save_table(spark.range(95).coalesce(1), str(tmp_path / "export"), "csv")
