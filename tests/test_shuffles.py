@@ -56,3 +56,8 @@ def test_csv_tables_have_files_of_bounded_length(spark, tmp_path, monkeypatch):
 def test_alert_reports_decode_the_feed_once(spark, tmp_path):
     data = _input(spark, tmp_path, stream_records=schemas.STREAM_RECORDS)
     assert "from_json" not in _plan(catalog.alert_kpis(spark, data))
+
+
+def test_forecast_reports_read_the_lines_once(spark, tmp_path):
+    data = _input(spark, tmp_path, invoice_lines=schemas.RAW_TRANSACTIONS)
+    assert not any("invoice_lines" in file for file in catalog.safety_stock(spark, data).inputFiles())
