@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import encode_documents, keep_known_languages
 from tillwise.llm.byte_pair import decode_tokens, encode_texts
 from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_hits
@@ -382,3 +382,9 @@ def test_digests_are_those_of_whole_texts(spark):
     text = " ".join(words(np.random.default_rng(23), 50_000))
     row = decode_tokens(encode_texts(spark.createDataFrame([(1, text)], DOCUMENTS), path), path).select(F.sha2("text", 256)).first()
     assert row[0] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_encoding_stage_runs_one_python_step_at_a_time(spark, odd):
+    encoded = encode_documents(spark, odd, "")
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted(r.text for r in encoded.collect()) == sorted(r.text or "" for r in odd.collect())

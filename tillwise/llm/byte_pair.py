@@ -21,7 +21,8 @@ from tillwise.llm.text_arrays import pieces
 
 #: How byte-level vocabularies cut text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 1 << 18
+#: Encoded words that a process remembers; more would save little time and take much memory.
+KNOWN_WORDS = 1 << 16
 NEVER = np.iinfo(np.int64).max
 
 
