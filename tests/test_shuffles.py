@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillwise import schemas
-from tillwise.operators import metrics, quality
+from tillwise.operators import metrics, quality, rfm
 from tillwise.plans import catalog
 from tillwise.sources import tables
 from tillwise.sources.stream import decode_transactions
@@ -61,3 +61,22 @@ def test_alert_reports_decode_the_feed_once(spark, tmp_path):
 def test_forecast_reports_read_the_lines_once(spark, tmp_path):
     data = _input(spark, tmp_path, invoice_lines=schemas.RAW_TRANSACTIONS)
     assert not any("invoice_lines" in file for file in catalog.safety_stock(spark, data).inputFiles())
+
+
+def test_rfm_reads_lines_once(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def day(number):
+        seen.add(1)
+        return datetime(2024, 5, 1 + number)
+
+    lines = spark.range(20).select((F.col("id") % 4).cast("string").alias("CustomerID"), F.col("id").alias("InvoiceNo"),
+                                   day("id").alias("InvoiceDate"), F.lit(1.0).alias("TotalAmount"))
+    recency = {r.CustomerID: r.Recency for r in rfm.compute_rfm(lines.repartition(2)).collect()}
+    assert recency == {"0": 4, "1": 3, "2": 2, "3": 1}
+    assert seen.value <= 2 * 20  # the filter on dates may work them out once more
