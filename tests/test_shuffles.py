@@ -80,3 +80,12 @@ def test_rfm_reads_lines_once(spark):
     recency = {r.CustomerID: r.Recency for r in rfm.compute_rfm(lines.repartition(2)).collect()}
     assert recency == {"0": 4, "1": 3, "2": 2, "3": 1}
     assert seen.value <= 2 * 20  # the filter on dates may work them out once more
+
+
+def test_table_overview_sums_up_sales_once(spark, tmp_path, monkeypatch):
+    data = _input(spark, tmp_path, invoice_lines=schemas.RAW_TRANSACTIONS, stream_records=schemas.STREAM_RECORDS,
+                  stock_levels=schemas.STOCK_LEVELS)
+    calls, daily_sales = [], catalog.daily_sales
+    monkeypatch.setattr(catalog, "daily_sales", lambda *args: calls.append(args) or daily_sales(*args))
+    assert catalog.table_overview(spark, data).count() == 6
+    assert len(calls) == 1
