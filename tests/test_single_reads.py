@@ -26,3 +26,10 @@ def test_rules_by_lift(spark):
     assert len(rules) == 12 and reads.value == len(ROWS)
     rule = rules["a", "->", "b", "c"]
     assert (rule.antecedent_support, rule.consequent_support, rule.support, rule.confidence) == (1.0, 0.5, 0.5, 0.5)
+
+
+def test_mining_summary(spark):
+    bk, reads = counted(spark.createDataFrame(ROWS, BASKETS))
+    counts = {r.setting: r.result_count for r in baskets.mining_summary(bk, 0.3, 0.8, 1.0, 0.3).collect()}
+    assert counts == {"rules_support_0.8": 2, "rules_support_0.3": 12, "pairs_support_0.3": 3}
+    assert reads.value == len(ROWS)
