@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillwise.operators import baskets
+from tillwise.operators import baskets, containment
 
 BASKETS = "InvoiceNo string, items array<string>"
 ROWS = [(str(i), ["a", "b", "c"][: 2 + i % 2]) for i in range(40)]
@@ -33,3 +33,11 @@ def test_mining_summary(spark):
     counts = {r.setting: r.result_count for r in baskets.mining_summary(bk, 0.3, 0.8, 1.0, 0.3).collect()}
     assert counts == {"rules_support_0.8": 2, "rules_support_0.3": 12, "pairs_support_0.3": 3}
     assert reads.value == len(ROWS)
+
+
+def test_measured_rules(spark):
+    bk, reads = counted(spark.createDataFrame(ROWS, BASKETS))
+    rules = spark.createDataFrame([("1", ["a"], ["c"]), ("2", ["c"], ["b"])],
+                                  "rule_id string, antecedent array<string>, consequent array<string>")
+    got = {r.rule_id: (r.confidence, r.lift, r.support) for r in containment.measure_rules(rules, bk).collect()}
+    assert got == {"1": (0.5, 1.0, 0.5), "2": (1.0, 1.0, 0.5)} and reads.value == len(ROWS)
