@@ -41,3 +41,11 @@ def test_measured_rules(spark):
                                   "rule_id string, antecedent array<string>, consequent array<string>")
     got = {r.rule_id: (r.confidence, r.lift, r.support) for r in containment.measure_rules(rules, bk).collect()}
     assert got == {"1": (0.5, 1.0, 0.5), "2": (1.0, 1.0, 0.5)} and reads.value == len(ROWS)
+
+
+def test_recommended_products(spark):
+    histories, reads = counted(spark.createDataFrame(ROWS, "CustomerID string, items array<string>"))
+    rules = spark.createDataFrame([(["a"], ["c"], 0.5, 1.0)],
+                                  "antecedent array<string>, consequent array<string>, confidence double, lift double")
+    assert containment.recommend_products(rules, histories).count() == 20
+    assert reads.value == len(ROWS)
