@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillwise.operators import baskets, containment
+from tillwise.operators import baskets, containment, rule_reports
 
 BASKETS = "InvoiceNo string, items array<string>"
 ROWS = [(str(i), ["a", "b", "c"][: 2 + i % 2]) for i in range(40)]
@@ -49,3 +49,10 @@ def test_recommended_products(spark):
                                   "antecedent array<string>, consequent array<string>, confidence double, lift double")
     assert containment.recommend_products(rules, histories).count() == 20
     assert reads.value == len(ROWS)
+
+
+def test_related_rules(spark):
+    term, reads = counted(spark.createDataFrame([("C",)], "term string"))
+    rules = baskets.association_rules(spark.createDataFrame(ROWS, BASKETS), 0.3, 0.3)
+    assert rule_reports.related_rules(rules, term).count() == 7
+    assert reads.value == 1
